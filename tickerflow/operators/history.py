@@ -49,7 +49,13 @@ def period_fallback(bars: DataFrame) -> DataFrame:
     The chosen (fetch_id, period) pairs are joined back to the bars; the join
     key is the landing, which is bounded in size, so the shuffle is balanced.
     """
-    chosen = _chosen_period(landing_choices(bars)).select("fetch_id", "period")
+    per_landing = (
+        bars.select("fetch_id", period_priority(F.col("period")).alias("_prio"))
+        .where(F.col("_prio").isNotNull())
+        .groupBy("fetch_id")
+        .agg(F.min("_prio").alias("_prio"))
+    )
+    chosen = _chosen_period(per_landing).select("fetch_id", "period")
     return bars.join(chosen, ["fetch_id", "period"], "left_semi").select(*PRICE_BARS_COLUMNS)
 
 
@@ -82,8 +88,8 @@ def consolidate(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
     Repeated days are kept as landed. ``trade_date`` comes from the date text.
     """
-    chosen = latest_landings(bars, universe).select("fetch_id", "period")
-    kept = bars.join(chosen, ["fetch_id", "period"], "left_semi")
+    chosen = latest_landings(bars, universe).select("symbol", "fetch_id", "period")
+    kept = bars.join(chosen, ["symbol", "fetch_id", "period"], "left_semi")
     return kept.withColumn("trade_date", trade_date_of(F.col("date"))).select(*HISTORY_COLUMNS)
 
 

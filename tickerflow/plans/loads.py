@@ -146,7 +146,7 @@ def history_incremental_resume(spark: SparkSession, base: str, out: str | None =
             landing = landing.join(held, "symbol", "left").where(
                 F.col("_h").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_h"))
             ).drop("_h")
-        new_rows = batch.join(landing.select("fetch_id", "period"), ["fetch_id", "period"], "left_semi").withColumn(
+        new_rows = batch.join(landing.select("symbol", "fetch_id", "period"), ["symbol", "fetch_id", "period"], "left_semi").withColumn(
             "trade_date", trade_date_of(F.col("date"))
         ).select(*HISTORY_COLUMNS)
         if current is None:
