@@ -340,3 +340,39 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
 def coverage_reconcile(spark: SparkSession, base: str) -> DataFrame:
     m = Market(spark, base)
     return quality.coverage_reconcile(m.current, m.kpis, m.profile_fetches, m.bars, m.history, m.articles, m.news_responses)
+
+
+# Models
+def sector_from_description(spark: SparkSession, base: str) -> DataFrame:
+    from tickerflow.operators import models
+
+    return models.sector_from_description(Market(spark, base).kpis)
+
+
+def symbol_clusters_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    from tickerflow.operators import models
+
+    m = Market(spark, base)
+    return models.symbol_clusters(models.symbol_features(m.returns, m.profile_latest))
+
+
+def close_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from tickerflow.operators import models
+
+    return models.close_forecast(Market(spark, base).daily)
+
+
+# Correlation
+def return_correlation_pairs(spark: SparkSession, base: str) -> DataFrame:
+    from tickerflow.operators import correlation
+
+    return correlation.correlation_pairs(Market(spark, base).returns)
+
+
+def correlation_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from tickerflow.operators import correlation
+    from tickerflow.session import shared_dir
+
+    shared_dir(spark)
+    pairs = correlation.correlation_pairs(Market(spark, base).returns).checkpoint()
+    return correlation.connected_components(spark, pairs)
