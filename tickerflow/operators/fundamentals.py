@@ -14,17 +14,7 @@ from tickerflow.functions.numbers import (
     to_double,
     to_int_truncated,
 )
-from tickerflow.schema import (
-    AMOUNT_NAMES,
-    KPI_COLUMNS,
-    KPI_NAMES,
-    LISTING_FIELDS,
-    METRIC_COLUMNS,
-    METRIC_NAMES,
-    PROFILE_COLUMNS,
-    RATIO_NAMES,
-    TEXT_NAMES,
-)
+from tickerflow.schema import AMOUNT_NAMES, KPI_COLUMNS, KPI_NAMES, METRIC_COLUMNS, METRIC_NAMES, PROFILE_COLUMNS
 
 _TYPERS = {"text": lambda c: c, "int": to_int_truncated, "amount": to_amount, "ratio": to_double}
 
@@ -201,10 +191,3 @@ def kpi_change_history(typed: DataFrame) -> DataFrame:
         *CHANGE_TRACKED,
     )
 
-
-__all__ = [
-    "typed_profiles", "profile_latest", "kpi_table", "kpi_formatted", "kpi_amounts_legacy", "kpi_metrics",
-    "kpi_unpivot", "kpi_labels", "kpi_coverage", "sector_summary", "sector_pe_quantiles",
-    "market_cap_top_by_sector", "kpi_change_history", "latest_per_symbol", "LISTING_FIELDS",
-    "RATIO_NAMES", "TEXT_NAMES",
-]

@@ -6,10 +6,9 @@ compared as a value: it is never pasted into query text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.numbers import price_round
 from tickerflow.functions.text import normalize_symbol, normalize_symbol_value
 from tickerflow.operators.prices import latest_close_all
 from tickerflow.schema import KPI_NAMES
@@ -44,4 +43,45 @@ def symbol_overview(searches: DataFrame, latest: DataFrame, kpis: DataFrame) ->
     return j.select("symbol", "price", *KPI_NAMES[1:])
 
 
-__all__ = ["kpi_lookup", "close_series", "latest_close", "symbol_overview", "price_round"]
+
+def lookup_page(kpis: DataFrame, history: DataFrame, feed_cards: DataFrame, labelled: DataFrame,
+                symbol: str | None) -> DataFrame:
+    """Everything the lookup page shows for one typed symbol, one row per element.
+
+    Sections: ``kpi`` (the descriptive fields), ``price`` (rounded latest
+    close), ``series`` (close by trade date, oldest first), ``metric`` (label
+    and display text) and ``news`` (card text and image URL), each with its
+    position on the page.
+    """
+    s = normalize_symbol_value(symbol)
+    match = F.col("symbol") == F.lit(s) if s is not None else F.lit(False)
+    k = kpis.where(match)
+    fields = ["name", "country", "sector", "industry", "website", "description", "employees"]
+    kpi_rows = k.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("key"), F.col(c).cast("string").alias("value"),
+                 F.lit(None).cast("string").alias("extra"))
+        for i, c in enumerate(fields)
+    ]))).withColumn("section", F.lit("kpi"))
+    price = latest_close_all(history.where(match)).select(
+        F.lit("price").alias("section"), F.lit(1).alias("position"), F.col("trade_date").cast("string").alias("key"),
+        F.col("price").cast("string").alias("value"), F.lit(None).cast("string").alias("extra"),
+    )
+    w = Window.orderBy("trade_date", "date")
+    series = history.where(match).select(
+        F.lit("series").alias("section"), F.row_number().over(w).alias("position"),
+        F.col("trade_date").cast("string").alias("key"), F.col("close").cast("string").alias("value"),
+        F.col("date").alias("extra"),
+    )
+    metrics = labelled.where(match).select(
+        F.lit("metric").alias("section"), F.col("ordinal").alias("position"), F.col("label").alias("key"),
+        F.col("display").alias("value"), F.lit(None).cast("string").alias("extra"),
+    )
+    news = feed_cards.where(match).select(
+        F.lit("news").alias("section"), F.col("rank").alias("position"), F.lit("card").alias("key"),
+        F.col("card").alias("value"), F.col("image_url").alias("extra"),
+    )
+    cols = ["section", "position", "key", "value", "extra"]
+    out = kpi_rows.select(*cols)
+    for part in (price, series, metrics, news):
+        out = out.unionByName(part.select(*cols))
+    return out.withColumn("position", F.col("position").cast("int"))

@@ -376,3 +376,10 @@ def correlation_clusters(spark: SparkSession, base: str) -> DataFrame:
     shared_dir(spark)
     pairs = correlation.correlation_pairs(Market(spark, base).returns).checkpoint()
     return correlation.connected_components(spark, pairs)
+
+
+def symbol_lookup_page(spark: SparkSession, base: str, symbol: str = DEFAULT_LOOKUP_SYMBOL) -> DataFrame:
+    """The lookup page for one typed symbol as (section, position, key, value, extra) rows."""
+    m = Market(spark, base)
+    cards = news.news_cards(news.news_feed(m.responses_ok, m.articles))
+    return serving.lookup_page(m.kpis, m.history, cards, fundamentals.kpi_labels(m.kpis), symbol)
