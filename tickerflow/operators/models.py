@@ -42,11 +42,15 @@ def sector_from_description(kpis: DataFrame, folds: int = FOLDS) -> DataFrame:
     for k in range(folds):
         train = data.where(F.col("fold") != k)
         test = data.where(F.col("fold") == k)
+        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
+            continue  # nothing to learn from, or nothing to predict, in this fold
         model = _sector_pipeline().fit(train)
         labels = model.stages[0].labels
         scored = model.transform(test.withColumn("sector_in", F.col("sector")))
         to_text = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=labels)
         parts.append(to_text.transform(scored).select("symbol", "sector", "fold", "predicted_sector"))
+    if not parts:
+        return data.sparkSession.createDataFrame([], "symbol string, sector string, fold int, predicted_sector string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
