@@ -65,17 +65,22 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         found.where("varied").join(bodies.where("n > 1").select("name", "body"), ["name", "body"]).select("_key", "first", "last")
     )
     # The others are compared window by window with one example of each variant.
-    asked = bodies.groupBy("_key").agg(F.collect_list(F.struct("name", "n", "first", "last")).alias("places"))
-    one_each = texts.join(asked, "_key").dropDuplicates(["_key"])
-    windows = work.keep(one_each.mapInPandas(_hash_windows(window), "name long, hash long, single boolean, _key long, first int"), "windows")
-    twice = windows.groupBy("name", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    asked = _columns(bodies.groupBy("_key").agg(F.collect_list(F.struct("name", "n", "first", "last")).alias("at")), "name", "n", "first", "last")
+    windows = work.keep(texts.join(asked, "_key").mapInPandas(_hash_windows(window), "name long, hash long, single boolean, _key long, first int"), "windows")
+    place = F.xxhash64("_key", "first")
+    twice = windows.groupBy("name", "hash").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs").drop("recurs")
     part = windows.where("single").join(twice, ["name", "hash"]).select("_key", "first", F.col("first").alias("last"))
 
-    spans = whole.unionByName(part).groupBy("_key").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    spans = work.keep(spans, "spans")
+    spans = whole.unionByName(part).groupBy("_key").agg(F.collect_list(F.struct(F.col("first").alias("_first"), F.col("last").alias("_last"))).alias("at"))
+    spans = work.keep(_columns(spans, "_first", "_last"), "spans")
     work.drop("shared", "bodies", "windows")
-    kept = keyed.drop("n_words", "n_removed", "kept").join(spans, "_key", "left").withColumn("_kept", _cut(window)(F.col(text_col), F.col("_spans")))
-    return kept.select("*", "_kept.*").drop("_key", "_spans", "_kept")
+    kept = keyed.drop("n_words", "n_removed", "kept").join(spans, "_key", "left").withColumn("_kept", _cut(window)(F.col(text_col), F.col("_first"), F.col("_last")))
+    return kept.select("*", "_kept.*").drop("_key", "_first", "_last", "_kept")
+
+
+def _columns(lists: DataFrame, *names: str) -> DataFrame:
+    """An array column for each field of the structs in ``at``; tasks read those as numpy arrays."""
+    return lists.select("_key", *[F.col(f"at.{n}").alias(n) for n in names])
 
 
 class Parsed:
@@ -208,17 +213,23 @@ def _hash_windows(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for batch in batches:
-            for key, text, places in zip(batch["_key"], batch["text"], batch["places"]):
-                sums = Sums(codes.of(split_words(text)))
-                first, last = (np.array([p[c] for p in places], np.int64) for c in ("first", "last"))
-                counts = last - first + 1
-                begins = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
+                hashes, begins = [], []
+                for text, first, last in zip(part["text"], part["first"], part["last"]):
+                    counts = last - first + 1
+                    at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    low = at.min()
+                    sums = Sums(codes.of(split_words(text)[low : at.max() + window]))
+                    hashes.append(sums.of(at - low, at - low + window))
+                    begins.append(at)
+                first, last = np.concatenate(part["first"].tolist()), np.concatenate(part["last"].tolist())
                 yield pd.DataFrame({
-                    "name": np.repeat([p["name"] for p in places], counts),
-                    "hash": sums.of(begins, begins + window).view(np.int64),
-                    "single": np.repeat([p["n"] == 1 for p in places], counts),
-                    "_key": key,
-                    "first": begins.astype(np.int32),
+                    "name": np.repeat(np.concatenate(part["name"].tolist()), last - first + 1),
+                    "hash": np.concatenate(hashes).view(np.int64),
+                    "single": np.repeat(np.concatenate(part["n"].tolist()) == 1, last - first + 1),
+                    "_key": np.repeat(part["_key"].to_numpy(), [len(b) for b in begins]),
+                    "first": np.concatenate(begins).astype(np.int32),
                 })
 
     return run
@@ -226,15 +237,18 @@ def _hash_windows(window: int):
 
 def _cut(window: int):
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, places in zip(texts, spans):
+        for text, first, last in zip(texts, firsts, lasts):
             words = split_words(text)
-            keep = np.ones(len(words), bool)
-            for place in places if places is not None else ():
-                keep[place["first"] : place["last"] + window] = False
-            left = b" ".join([w for w, k in zip(words, keep) if k] if places is not None else words)
-            rows.append((len(words), len(words) - int(keep.sum()), left.decode("utf-8", "surrogatepass")))
+            left = words
+            if first is not None:
+                # A place opens at its first word and closes after its last window.
+                depth = np.zeros(len(words) + 1, np.int64)
+                np.add.at(depth, first, 1)
+                np.add.at(depth, last + window, -1)
+                left = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+            rows.append((len(words), len(words) - len(left), b" ".join(left).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     return cut
