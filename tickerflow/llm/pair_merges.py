@@ -12,7 +12,6 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -33,7 +32,8 @@ class RankTree:
         leaves = [r * self.width + i if r < NO_PAIR else NO_PAIR for i, r in enumerate(ranks)]
         self.nodes = [NO_PAIR] * self.width + leaves + [NO_PAIR] * (self.width - len(ranks))
         for i in range(self.width - 1, 0, -1):
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
+            left, right = self.nodes[2 * i], self.nodes[2 * i + 1]
+            self.nodes[i] = left if left < right else right
 
     def best(self) -> int | None:
         """Position of the leftmost pair of the lowest rank, or None when no pair can merge."""
@@ -42,13 +42,15 @@ class RankTree:
 
     def put(self, position: int, rank: int) -> None:
         nodes, i = self.nodes, position + self.width
-        nodes[i] = rank * self.width + position if rank < NO_PAIR else NO_PAIR
-        while i > 1:
-            least = min(nodes[i], nodes[i ^ 1])
-            i >>= 1
-            if nodes[i] == least:
-                break
+        least = rank * self.width + position if rank < NO_PAIR else NO_PAIR
+        while nodes[i] != least:
             nodes[i] = least
+            if i == 1:
+                break
+            other = nodes[i ^ 1]
+            if other < least:
+                least = other
+            i >>= 1
 
 
 class PairMerges:
@@ -125,15 +127,16 @@ def _printable_bytes() -> list[str]:
 class _Pieces(dict):
     """Ids and decoded text of pieces between ASCII white space, which no word crosses."""
 
-    def __init__(self, coder: PairMerges, limit: int = 300_000):
+    def __init__(self, coder: PairMerges, limit: int = 600_000):
         super().__init__()
         self.coder, self.limit = coder, limit
+        self.packed = {i: i.to_bytes(4, "little") for i in coder.tokens}
 
     def __missing__(self, piece: bytes) -> tuple[bytes, str]:
         if len(self) >= self.limit:
             self.clear()
         ids = self.coder.encode(piece.decode("utf-8", "surrogatepass"))
-        found = self[piece] = np.array(ids, "<u4").tobytes(), self.coder.decode(ids)
+        found = self[piece] = b"".join([self.packed[i] for i in ids]), self.coder.decode(ids)
         return found
 
 
