@@ -41,7 +41,7 @@ def made_up_texts(seed, n=160):
 def test_groups_equal_brute_force(spark, words, percent, block):
     rows = made_up_texts(words) + [(9001, None), (9002, ""), (9003, " \t "), (9004, "One"), (9005, "one"), (9006, "one two"), (9007, "one two")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, set_key string")
-    got = near_copies(docs, JaccardRule(words, percent, count_bits=8, block=block))
+    got = near_copies(docs, JaccardRule(words, percent, block=block))
     assert sorted(map(tuple, got.collect())) == brute_force(rows, words, percent)
 
 

@@ -5,9 +5,12 @@ threshold. The join never builds all pairs of a group:
 
 1. Every text becomes a set of 64-bit n-gram codes; equal sets share a key, so
    exact copies count once from here on.
-2. N-grams are ordered rare-first by counts over the whole table. Of two sets
-   that link, the prefixes in this order share an n-gram, so only prefixes are
-   shuffled and grouped.
+2. N-grams are put in one order for the whole table. Of two sets that link, the
+   prefixes in this order share an n-gram, so only prefixes can make candidates.
+   First come the n-grams of a share of the hash range just wide enough to fill
+   the prefixes, rare-first by exact counts over all documents; the others need
+   no counts and follow by hash. A prefix of n-grams that occur nowhere else
+   makes no candidate and goes no further.
 3. Sets that share prefix n-grams, directly or through others, form a family.
    Only families are read in full, in blocks of bounded size. Inside a block,
    length, positional and suffix filters discard candidates and each remaining
@@ -38,14 +41,11 @@ CLASSES = 16
 class JaccardRule:
     """Sets of distinct ``words``-grams link at a similarity of ``percent`` / 100 or more.
 
-    ``count_bits``: n-gram counts are kept in 2 ** count_bits cells; more cells
-    tell frequent n-grams apart in larger tables and change no result.
     ``block``: n-grams of the sets that one task compares.
     """
 
     words: int = 5
     percent: int = 80
-    count_bits: int = 20
     block: int = 2_000_000
 
     def ngrams(self, codes: WordCodes, text: str | None) -> np.ndarray:
@@ -53,8 +53,10 @@ class JaccardRule:
         words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
         return np.unique(shingles(codes.of(words), self.words))
 
-    def cell(self, grams: np.ndarray) -> np.ndarray:
-        return (grams >> np.uint64(64 - self.count_bits)).astype(np.int64)
+    @property
+    def counted(self) -> np.uint64:
+        """N-grams below this code are counted: 1.6 times the share that a prefix takes."""
+        return np.uint64(min(1.0, 0.016 * (100 - self.percent)) * (2**64 - 2**12))
 
     def prefix(self, n: np.ndarray | int) -> np.ndarray | int:
         """How many of the rarest n-grams a set of ``n`` must show to meet every set it links with."""
@@ -76,80 +78,55 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str
     """
     work = Workspace(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    base = work.keep(docs.mapInPandas(_sizes(rule), "doc_id long, n_shingles long, set_key long"), "sets")
-    families = _families(docs, rule, work)
+    base = work.keep(docs.mapInPandas(_sets(rule), "doc_id long, n_shingles long, set_key long, spare int, counted array<long>, rest array<long>"), "sets")
+    families = _families(base, work)
     labels = connected_components(_links(docs, base, families, rule, work)).select(F.col("node").alias("set_key"), F.col("label"))
-    grouped = work.keep(base.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")), "grouped")
+    grouped = work.keep(base.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")), "grouped")
     least = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return grouped.join(least, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _sizes(rule: JaccardRule):
+def _sets(rule: JaccardRule):
+    """Each document's set: its size, key and the n-grams among which its prefix lies.
+
+    ``spare`` is how many n-grams ``counted`` has beyond the prefix; ``rest`` fills
+    a prefix for which ``counted`` is too short.
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for batch in batches:
             sets = [rule.ngrams(codes, t) for t in batch["text"]]
+            # Sorted, so the counted n-grams come first and the others follow by hash.
+            counted = [int(np.searchsorted(s, rule.counted)) for s in sets]
+            prefix = [rule.prefix(len(s)) if len(s) else 0 for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "n_shingles": [len(s) for s in sets],
                 "set_key": pd.array([_set_key(s) if len(s) else None for s in sets], dtype="Int64"),
+                "spare": np.array(counted, np.int32) - np.array(prefix, np.int32),
+                "counted": [s[:c].view(np.int64) for s, c in zip(sets, counted)],
+                "rest": [s[c : max(c, p)].view(np.int64) for s, c, p in zip(sets, counted, prefix)],
             })
 
     return run
 
 
-def _cell_counts(docs: DataFrame, rule: JaccardRule) -> np.ndarray:
-    """How often n-grams of each cell occur in the whole table: a fixed number of counters.
-
-    Every task counts its own part; the parts are added up piece by piece.
-    """
-    pieces = min(64, 2**rule.count_bits)
-
-    def split(counts: dict[int, np.ndarray]) -> pd.DataFrame:
-        return pd.DataFrame({"piece": list(counts), "counts": [c.tobytes() for c in counts.values()]})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, total = WordCodes(), np.zeros(2**rule.count_bits, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, rule.cell(rule.ngrams(codes, text)), 1)
-        yield split(dict(enumerate(np.split(total, pieces))))
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, part in zip(batch["piece"], batch["counts"]):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(part, np.int64)
-        yield split(sums)
-
-    schema = "piece int, counts binary"
-    rows = docs.select("text").mapInPandas(count, schema).repartition("piece").mapInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["piece"])])
+def _families(sets: DataFrame, work: Workspace) -> DataFrame:
+    """Sets (``set_key``) that share prefix n-grams, directly or through others, with their ``family``."""
+    ends = F.min("set_key").alias("first"), F.max("set_key").alias("last")
+    counted = sets.select("set_key", "spare", F.explode("counted").alias("gram"))
+    shared = counted.groupBy("gram").agg(*ends, F.count(F.lit(1)).alias("n")).where("first < last").select("gram", "n")
+    # N-grams of a single set come first in its prefix; only what they leave open is filled with shared ones.
+    found = counted.join(shared, "gram").groupBy("set_key", "spare").agg(F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("grams"))
+    open_places = found.where(F.size("grams") > F.col("spare")).select("set_key", F.expr("slice(grams.gram, 1, size(grams) - spare)").alias("grams"))
+    prefixes = open_places.unionByName(sets.where(F.size("rest") > 0).select("set_key", F.col("rest").alias("grams")))
+    rows = work.keep(prefixes.select("set_key", F.explode("grams").alias("gram")), "prefixes")
 
-
-def _families(docs: DataFrame, rule: JaccardRule, work: Workspace) -> DataFrame:
-    """Sets (``set_key``) that share rare prefix n-grams, directly or through others, with their ``family``."""
-    shared_counts = docs.sparkSession.sparkContext.broadcast(_cell_counts(docs, rule))
-
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, counts = WordCodes(), shared_counts.value
-        for batch in batches:
-            grams, keys, sizes = [], [], []
-            for text in batch["text"].drop_duplicates():
-                own = rule.ngrams(codes, text)
-                if len(own):
-                    rarest = np.argsort(counts[rule.cell(own)], kind="stable")[: rule.prefix(len(own))]
-                    grams.append(own[rarest])
-                    keys.append(_set_key(own))
-                    sizes.append(len(rarest))
-            if grams:
-                yield pd.DataFrame({"gram": np.concatenate(grams).view(np.int64), "set_key": np.repeat(np.array(keys, np.int64), sizes)})
-
-    rows = work.keep(docs.select("text").mapInPandas(prefixes, "gram long, set_key long"), "prefixes")
-    shared = rows.groupBy("gram").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first < last")
+    hubs = rows.groupBy("gram").agg(*ends).where("first < last")
     # One edge from each set to the first of its n-gram, not one for each pair.
-    edges = rows.join(shared, "gram").where("set_key <> first").select("first", "set_key").distinct()
+    edges = rows.join(hubs, "gram").where("set_key <> first").select("first", "set_key").distinct()
     families = work.keep(connected_components(edges, "first", "set_key"), "families")
     work.drop("prefixes")
     return families.select(F.col("node").alias("set_key"), F.col("label").alias("family"))
