@@ -83,5 +83,7 @@ def personal_items(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(read_raw(spark, folder, "documents").select("doc_id", "text"))
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("personal", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
-    counts = [F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS]
+    kinds = F.transform("personal", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)).cast("long") for k in personal_data.BASE_KINDS]
+    counts = [(F.size(kinds) - n).alias(f"n_{k}") for k, n in zip(personal_data.BASE_KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(named(base).cast("binary"), 256).alias("base_sha256"), named(F.col("personal")).alias("spans"))

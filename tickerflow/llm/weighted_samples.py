@@ -21,7 +21,7 @@ from tickerflow.llm.text import WordCodes, mixed, split_words
 #: Samples of a fingerprint, and the hexadecimal digits that each takes.
 SAMPLES, DIGITS = 64, 4
 #: Pairs are hashed to 2 ** CELL_BITS cells, each with random numbers of its own.
-CELL_BITS = 16
+CELL_BITS = 15
 
 
 @lru_cache(1)
