@@ -2,8 +2,12 @@
 
 import json
 
-from tests.landed import listing_body, listing_row, ts, write_landed
+import pytest
+from pyspark.sql import functions as F
+
+from tests.landed import bar, listing_body, listing_row, ts, write_landed
 from tickerflow.plans import jobs, loads
+from tickerflow.sinks import tables
 from tickerflow.streaming import jobs as streams
 
 
@@ -70,6 +74,35 @@ def test_incremental_history_resumes_to_the_full_result(spark, data_dir, tmp_out
     assert done == again == rows_of(jobs.consolidated_history(spark, base))
 
 
+def test_incremental_history_takes_late_landings(spark, tmp_out):
+    """A newer and an older landing of a month that an earlier run has already applied."""
+    listing = {"listing_pages": [(1, ts("2026-07-01 10:00:00"), 1, 100, 200, listing_body([listing_row("A"), listing_row("B")]))]}
+    first = [bar(1, "2026-07-05 00:00:00", "A", "max", "2026-07-02", 1.0), bar(2, "2026-07-05 00:00:00", "B", "max", "2026-07-02", 2.0)]
+    late = [bar(3, "2026-07-15 00:00:00", "A", "5d", "2026-07-14", 3.0), bar(4, "2026-07-01 00:00:00", "B", "max", "2026-06-30", 4.0)]
+    loads.history_incremental_resume(spark, write_landed(spark, listing | {"price_bars": first}), tmp_out)
+    base = write_landed(spark, listing | {"price_bars": first + late})
+    got = rows_of(loads.history_incremental_resume(spark, base, tmp_out))
+    assert got == rows_of(jobs.consolidated_history(spark, base)) and {r[0]: r[6] for r in got} == {"A": 3.0, "B": 2.0}
+
+
+def test_late_fetch_leaves_one_current_version(spark, tmp_out):
+    fetch = lambda i, day, cap: (i, "A", ts(f"2026-07-{day} 00:00:00"), 200, json.dumps({"marketCap": cap}), None)
+    early = [fetch(1, "01", 5), fetch(2, "20", 6)]
+    loads.kpi_change_history(spark, write_landed(spark, {"profile_fetches": early}), tmp_out)
+    # The late fetch makes the version of the 20th disappear into its own.
+    got = loads.kpi_change_history(spark, write_landed(spark, {"profile_fetches": [*early, fetch(3, "10", 6)]}), tmp_out)
+    assert [(r.valid_from.day, r.is_current) for r in got.orderBy("valid_from").collect()] == [(1, False), (10, True)]
+
+
+def test_kpi_table_refuses_null_and_repeated_symbols(spark, data_dir, tmp_out):
+    kpis = jobs.kpi_table(spark, f"{data_dir}/sf0.001").limit(1)
+    tables.create_kpi_table(spark, "kpi_key_test", f"{tmp_out}/kpi")
+    for bad in (kpis.withColumn("symbol", F.lit(None).cast("string")), kpis.unionByName(kpis)):
+        with pytest.raises(ValueError):
+            tables.overwrite_kpi_table(spark, bad, "kpi_key_test")
+    spark.sql("DROP TABLE kpi_key_test")
+
+
 def test_streams_match_batch_results(spark, data_dir):
     base = f"{data_dir}/odd"
     feed = streams.stream_news_feed(spark, base)
@@ -78,8 +111,6 @@ def test_streams_match_batch_results(spark, data_dir):
     cols = ["symbol", "fetch_id", "fetched_at", "market_capitalization", "eps_trailing", "pe_ratio_trailing", "beta"]
     assert rows_of(prof) == rows_of(jobs.profile_latest(spark, base).select(*cols))
     latest = streams.stream_latest_close(spark, base)
-    from pyspark.sql import functions as F
-
     expect = jobs.upsert_by_day(spark, base).groupBy("symbol").agg(
         F.max(F.struct("trade_date", "close", "fetch_id")).alias("m")).select("symbol", "m.*")
     assert rows_of(latest) == rows_of(expect)

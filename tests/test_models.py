@@ -4,13 +4,16 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tickerflow.operators.correlation import connected_components, correlation_pairs
+from tickerflow.operators.correlation import correlation_clusters, correlation_pairs
+from tickerflow.operators.models import sector_from_description
 from tickerflow.plans import jobs
 
 
-def test_correlation_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("block_size", [1, 2, 256])
+def test_correlation_pairs_match_brute_force(spark, block_size):
     rng = random.Random(3)
     base = [rng.gauss(0, 0.01) for _ in range(300)]
     rows = []
@@ -24,8 +27,9 @@ def test_correlation_pairs_match_brute_force(spark):
             rows.append((s, d, r))
     df = spark.createDataFrame(rows, "symbol string, day int, ret double").withColumn(
         "trade_date", F.date_add(F.lit("2020-01-01").cast("date"), F.col("day")))
-    got = {(r.symbol_a, r.symbol_b): (r.common_days, r.corr)
-           for r in correlation_pairs(df, block_size=2).collect()}
+    pairs = correlation_pairs(df, block_size=block_size).collect()
+    got = {(r.symbol_a, r.symbol_b): (r.common_days, r.corr) for r in pairs}
+    assert len(pairs) == len(got)
     series = {}
     for s, d, r in rows:
         if r is not None:
@@ -45,10 +49,10 @@ def test_correlation_pairs_match_brute_force(spark):
         assert got[k][0] == expect[k][0] and abs(got[k][1] - expect[k][1]) < 1e-9
 
 
-def test_connected_components(spark):
+def test_correlation_clusters(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("c", "d"), ("p", "q"), ("q", "y")],
                                   "symbol_a string, symbol_b string")
-    got = {r.symbol: (r.cluster, r.size) for r in connected_components(spark, edges, checkpoint_every=1).collect()}
+    got = {r.symbol: (r.cluster, r.size) for r in correlation_clusters(edges).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4),
                    "p": ("p", 4), "q": ("p", 4), "x": ("p", 4), "y": ("p", 4)}
 
@@ -61,6 +65,15 @@ def test_sector_model_out_of_sample(spark, data_dir):
     assert acc >= 0.8
 
 
+def test_every_labelled_row_gets_a_sector(spark):
+    text = "This company makes {} for customers in many countries and regions."
+    rows = [(f"S{i}", sector, text.format(sector * 3)) for i, sector in enumerate(["chips"] * 6 + ["banks"] * 2 + ["ships"])]
+    kpis = spark.createDataFrame([*rows, ("X", None, rows[0][2]), ("Y", "banks", "short")], "symbol string, sector string, description string")
+    got = {r.symbol: r.predicted_sector for r in sector_from_description(kpis).collect()}
+    assert sorted(got) == [s for s, _, _ in rows] and None not in got.values()
+    assert sector_from_description(kpis.where("symbol = 'S0'")).collect()[0].predicted_sector is None
+
+
 def test_close_forecast_one_positive_forecast_per_symbol(spark, data_dir):
     df = jobs.close_forecast(spark, f"{data_dir}/sf0.01").collect()
     assert df and all(r.forecast_close is None or r.forecast_close > 0 for r in df)

@@ -11,16 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_instant(wall_clock: Column) -> Column:
-    """A zone-less UTC wall-clock timestamp as an instant, whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock).cast("timestamp")
-
-
-def utc_date(wall_clock: Column) -> Column:
-    """Calendar date of a zone-less UTC wall-clock timestamp."""
-    return F.to_date(wall_clock.cast("timestamp_ntz"))
-
-
 def trade_date_of(date_text: Column) -> Column:
     """Trading day from the first ten characters of the bar's date text.
 
@@ -37,10 +27,9 @@ def bar_instant_of(date_text: Column) -> Column:
 
 def utc_date_of_instant(ts: Column) -> Column:
     """Calendar day in UTC of an instant, whatever the session zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
 
 
 def utc_hour_of_instant(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return utc_instant(F.date_trunc("hour", wall).cast("timestamp_ntz"))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3_600) * 3_600)

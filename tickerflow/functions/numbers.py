@@ -18,15 +18,20 @@ def _is_finite(d: Column) -> Column:
     return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
+def _number(text: Column) -> Column:
+    """The text, or null where a cast would read a trailing type letter (``12d``) as part of a number."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text)
+
+
 def to_double(text: Column) -> Column:
     """Ratio: any numeric text to double; infinities kept, NaN and junk null."""
-    d = text.try_cast("double")
+    d = _number(text).try_cast("double")
     return F.when(~F.isnan(d), d)
 
 
 def to_int_truncated(text: Column) -> Column:
     """Integer count (employees): numeric text truncated toward zero, else null."""
-    d = text.try_cast("double")
+    d = _number(text).try_cast("double")
     return F.when(_is_finite(d), d.try_cast("int"))
 
 
@@ -37,17 +42,19 @@ def to_amount(text: Column) -> Column:
     halves such as 9999999999.5, round exactly.
     """
     dec = text.try_cast("decimal(38,18)")
-    via_double = text.try_cast("double")
+    via_double = _number(text).try_cast("double")
     dec = F.coalesce(dec, F.when(_is_finite(via_double), via_double.try_cast("decimal(38,18)")))
     return F.round(dec, 0).try_cast("bigint")
 
 
 def format_ratio(d: Column) -> Column:
-    """Two decimals with thousands commas, rounding the exact binary value.
+    """Two decimals with thousands commas, rounding the exact binary value half-up.
 
-    2.675 gives 2.67, -0.001 gives -0.00, infinity gives ∞ and -∞.
+    2.675 gives 2.67, 0.125 gives 0.13, -0.001 gives -0.00, infinity gives ∞ and -∞.
     """
-    return F.format_number(d, 2)
+    # Only odd multiples of 1/8 lie exactly between two hundredths; format_number would round them to even.
+    tie = (F.abs(d) < 1e15) & (F.abs(d * 8) % 2 == 1)
+    return F.when(tie, F.format_number(F.round(d.try_cast("decimal(38,3)"), 2), 2)).otherwise(F.format_number(d, 2))
 
 
 def format_amount(n: Column) -> Column:

@@ -13,9 +13,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.operators.components import connected_components
+
 PAIR_SCHEMA = "symbol_a string, symbol_b string, common_days bigint, corr double"
 
 
@@ -38,7 +40,10 @@ def _pair_stats(min_days: int, min_corr: float):
             vb = n * syy - sy * sy
             corr = cov / np.sqrt(va * vb)
         corr = np.where((va > 0) & (vb > 0), corr, np.nan)
-        a_idx, b_idx = np.where((n >= min_days) & (corr >= min_corr))
+        own = pdf.drop_duplicates("symbol").set_index("symbol")["_blk"].reindex(syms).to_numpy()
+        # A group of two blocks gives the pairs between them; each block alone gives those inside it.
+        here = (own[:, None] != own[None, :]) if pdf["_i"].iloc[0] != pdf["_j"].iloc[0] else True
+        a_idx, b_idx = np.where((n >= min_days) & (corr >= min_corr) & here)
         keep = [(i, j) for i, j in zip(a_idx, b_idx) if syms[i] < syms[j]]
         if not keep:
             return pd.DataFrame({
@@ -56,46 +61,29 @@ def _pair_stats(min_days: int, min_corr: float):
 
 
 def correlation_pairs(returns: DataFrame, min_days: int = 250, min_corr: float = 0.8,
-                      block_size: int = 256) -> DataFrame:
-    """Pairs of symbols whose daily returns correlate at least ``min_corr`` over ``min_days`` common days."""
+                      block_size: int = 256, symbols: DataFrame | None = None) -> DataFrame:
+    """Pairs of symbols whose daily returns correlate at least ``min_corr`` over ``min_days`` common days.
+
+    ``symbols`` is any cheaper table with one row for each symbol; it only serves
+    to size the blocks.
+    """
     r = returns.where(F.col("ret").isNotNull()).select("symbol", "trade_date", "ret")
-    symbols = r.select("symbol").distinct()
-    n_symbols = symbols.count()
+    n_symbols = (r.select("symbol").distinct() if symbols is None else symbols).count()
     blocks = max(1, math.ceil(n_symbols / block_size))
     tagged = r.withColumn("_blk", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
     # Each block meets every block with a higher or equal number, including itself.
     left = tagged.withColumn("_other", F.explode(F.sequence(F.col("_blk"), F.lit(blocks - 1)))).select(
-        "symbol", "trade_date", "ret", F.col("_blk").alias("_i"), F.col("_other").alias("_j")
+        "symbol", "trade_date", "ret", "_blk", F.col("_blk").alias("_i"), F.col("_other").alias("_j")
     )
-    right = tagged.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blk") - 1))).select(
-        "symbol", "trade_date", "ret", F.col("_other").alias("_i"), F.col("_blk").alias("_j")
+    right = tagged.where("_blk > 0").withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blk") - 1))).select(
+        "symbol", "trade_date", "ret", "_blk", F.col("_other").alias("_i"), F.col("_blk").alias("_j")
     )
     paired = left.unionByName(right)
     return paired.groupBy("_i", "_j").applyInPandas(_pair_stats(min_days, min_corr), PAIR_SCHEMA)
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """Label each node with the least node of its component by repeated min-label propagation.
-
-    Each round joins labels across edges and keeps the least; rounds repeat
-    until no label changes. Lineage is cut with ``checkpoint()`` every few
-    rounds.
-    """
-    both = edges.select(F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst")).unionByName(
-        edges.select(F.col("symbol_b").alias("src"), F.col("symbol_a").alias("dst"))
-    )
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    rounds = 0
-    while True:
-        proposed = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(F.min("label").alias("cand"))
-        new = labels.join(proposed, labels["node"] == proposed["src"], "left").select(
-            "node", F.least("label", F.coalesce("cand", F.col("label"))).alias("label")
-        )
-        rounds += 1
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+def correlation_clusters(pairs: DataFrame) -> DataFrame:
+    """Each correlated symbol with its cluster, named by its first symbol, and the cluster's size."""
+    labels = connected_components(pairs, "symbol_a", "symbol_b")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("symbol"), F.col("label").alias("cluster"), "size")

@@ -65,15 +65,16 @@ def legacy_kpi_universe(current: DataFrame) -> DataFrame:
     return current.where(keep).select(*LISTING_FIELDS)
 
 
-def listing_changes(listing_rows: DataFrame) -> DataFrame:
+def listing_changes(listing_rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Symbols added, removed or reclassified between consecutive snapshot days.
 
+    Every day with a usable page (``pages``) is a snapshot, even if it lists nothing.
     Each day is paired with the previous snapshot day through a window over the
     (small) list of distinct days, then the two snapshots are full-outer joined
     on (day, symbol).
     """
     snaps = snapshots(listing_rows)
-    days = snaps.select("snapshot_date").distinct()
+    days = pages.select(utc_date_of_instant(F.col("requested_at")).alias("snapshot_date")).distinct()
     pairs = days.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).where(
         F.col("prev_date").isNotNull()
     )

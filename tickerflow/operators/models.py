@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
@@ -14,15 +14,20 @@ MIN_DESCRIPTION = 50
 
 
 def description_folds(kpis: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Labelled rows (sector and a description of 50+ characters) with a stable fold from the symbol hash."""
+    """Labelled rows (sector and a description of 50+ characters) with a stable fold.
+
+    Each sector is dealt over the folds in turn, so that small ones are missing
+    from as few training sets as possible.
+    """
+    turn = F.row_number().over(Window.partitionBy("sector").orderBy(F.xxhash64("symbol"), "symbol"))
     return kpis.where(F.col("sector").isNotNull() & (F.char_length("description") >= MIN_DESCRIPTION)).select(
-        "symbol", "sector", "description", F.pmod(F.xxhash64("symbol"), F.lit(folds)).cast("int").alias("fold")
+        "symbol", "sector", "description", F.pmod(turn + F.xxhash64("sector") % folds, F.lit(folds)).cast("int").alias("fold")
     )
 
 
 def _sector_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="sector", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="sector", outputCol="label"),
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
@@ -35,22 +40,22 @@ def sector_from_description(kpis: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     For each fold a model is fitted on the other folds only; predictions are
     mapped back to that model's own sector labels, so every prediction is a
-    sector seen in training.
+    sector seen in training. A company that is alone in its sector still gets a
+    row. Where the other folds are empty the prediction is null.
     """
     data = description_folds(kpis, folds)
     parts = []
     for k in range(folds):
         train = data.where(F.col("fold") != k)
         test = data.where(F.col("fold") == k)
-        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-            continue  # nothing to learn from, or nothing to predict, in this fold
+        if train.isEmpty():
+            parts.append(test.select("symbol", "sector", "fold", F.lit(None).cast("string").alias("predicted_sector")))
+            continue
         model = _sector_pipeline().fit(train)
-        labels = model.stages[0].labels
-        scored = model.transform(test.withColumn("sector_in", F.col("sector")))
-        to_text = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=labels)
+        # Scoring leaves out the label indexer, which knows only the sectors of the training rows.
+        scored = PipelineModel(model.stages[1:]).transform(test)
+        to_text = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=model.stages[0].labels)
         parts.append(to_text.transform(scored).select("symbol", "sector", "fold", "predicted_sector"))
-    if not parts:
-        return data.sparkSession.createDataFrame([], "symbol string, sector string, fold int, predicted_sector string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.sources.profiles import body_size
 from tickerflow.operators.fundamentals import latest_per_symbol
 
 # Declared limits of the warehouse tables: symbol key up to 10 characters,
@@ -48,10 +49,10 @@ def profile_outcomes(fetches: DataFrame, universe: DataFrame) -> DataFrame:
     """Per universe symbol, the outcome of its latest profile fetch of any status."""
     f = fetches.dropDuplicates(["fetch_id"]).select("symbol", "fetch_id", "fetched_at", "status", "body")
     latest = latest_per_symbol(f, [F.col("fetched_at"), F.col("fetch_id")])
-    keys = F.when(F.col("body").rlike(r"^\s*\{"), F.json_object_keys("body"))
+    keys = body_size(F.col("body"))
     outcome = (
-        F.when((F.col("status") == 200) & keys.isNotNull() & (F.size(keys) > 0), F.lit("ok"))
-        .when((F.col("status") == 200) & keys.isNotNull() & (F.size(keys) == 0), F.lit("empty"))
+        F.when((F.col("status") == 200) & (keys > 0), F.lit("ok"))
+        .when((F.col("status") == 200) & (keys == 0), F.lit("empty"))
         .otherwise(F.lit("error"))
     )
     latest = latest.select("symbol", outcome.alias("outcome"))

@@ -43,7 +43,8 @@ def listing_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_diff(spark: SparkSession, base: str) -> DataFrame:
-    return listing.listing_changes(Market(spark, base).listing_rows)
+    m = Market(spark, base)
+    return listing.listing_changes(m.listing_rows, listing_source.usable_pages(m.listing_pages))
 
 
 # Fundamentals
@@ -366,16 +367,14 @@ def close_forecast(spark: SparkSession, base: str) -> DataFrame:
 def return_correlation_pairs(spark: SparkSession, base: str) -> DataFrame:
     from tickerflow.operators import correlation
 
-    return correlation.correlation_pairs(Market(spark, base).returns)
+    m = Market(spark, base)
+    return correlation.correlation_pairs(m.returns, symbols=m.history_universe)
 
 
 def correlation_clusters(spark: SparkSession, base: str) -> DataFrame:
     from tickerflow.operators import correlation
-    from tickerflow.session import shared_dir
 
-    shared_dir(spark)
-    pairs = correlation.correlation_pairs(Market(spark, base).returns).checkpoint()
-    return correlation.connected_components(spark, pairs)
+    return correlation.correlation_clusters(return_correlation_pairs(spark, base))
 
 
 def symbol_lookup_page(spark: SparkSession, base: str, symbol: str = DEFAULT_LOOKUP_SYMBOL) -> DataFrame:

@@ -11,7 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.functions.dates import trade_date_of
 from tickerflow.operators import fundamentals, history, news
 from tickerflow.plans.market import Market
 from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT
@@ -49,10 +48,10 @@ def kpi_daily_load(spark: SparkSession, base: str, out: str | None = None, table
 def history_consolidate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Consolidate landed bars into the history table and the per-symbol layout."""
     out = _out(spark, out, "history")
-    hist = Market(spark, base).history
-    tables.write_history_by_symbol(hist, f"{out}/history_by_symbol")
-    versioned.write_version(spark, hist, f"{out}/history", tables.write_history_table)
-    return versioned.read_current(spark, f"{out}/history", HISTORY_STRUCT).select(*HISTORY_COLUMNS)
+    versioned.write_version(spark, Market(spark, base).history, f"{out}/history", tables.write_history_table)
+    written = versioned.read_current(spark, f"{out}/history", HISTORY_STRUCT).select(*HISTORY_COLUMNS)
+    tables.write_history_by_symbol(written, f"{out}/history_by_symbol")
+    return written
 
 
 def news_feed_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -117,50 +116,47 @@ def history_incremental_resume(spark: SparkSession, base: str, out: str | None =
                                max_batches: int | None = None) -> DataFrame:
     """Maintain the consolidated history from bar landings in batches of increasing fetched_at.
 
-    After each batch a new table version is committed together with the batch
-    key, so a stopped job resumes after the last committed batch; a batch is
-    applied whole or not at all. A landing replaces its symbol's rows only if it
-    is newer (fetched_at, then fetch_id) than the one the table holds.
+    Each batch appends two things: the bars of every symbol's newest landing in
+    it, and the list of all landings it applied. One commit makes both count, so
+    a batch is applied whole or not at all, and the next run takes exactly the
+    landings on no committed list, however old they are. Readers join the bars
+    with each symbol's newest landing; nothing written before is copied.
     ``max_batches`` stops early, as a stop between batches would.
     """
-    out = _out(spark, out, "history_incremental")
-    root = f"{out}/history"
+    root = f"{_out(spark, out, 'history_incremental')}/history"
     m = Market(spark, base)
-    universe = m.history_universe
-    bars = history.bars_for_universe(m.bars, universe)
-    batch_of = F.date_trunc(batch_unit, F.col("fetched_at")).cast("string")
-    keys = [r[0] for r in bars.select(batch_of.alias("b")).distinct().orderBy("b").collect()]
-    log = versioned.commits(spark, root)
-    done = set() if log is None else {r[0] for r in log.select("meta").collect()}
-    applied = 0
-    for key in keys:
-        if key in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = bars.where(batch_of == F.lit(key))
-        landing = history.latest_landings(batch, universe)
-        current = versioned.read_current(spark, root, HISTORY_STRUCT)
-        if current is not None:
-            held = current.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_h"))
-            landing = landing.join(held, "symbol", "left").where(
-                F.col("_h").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_h"))
-            ).drop("_h")
-        new_rows = batch.join(landing.select("symbol", "fetch_id", "period"), ["symbol", "fetch_id", "period"], "left_semi").withColumn(
-            "trade_date", trade_date_of(F.col("date"))
-        ).select(*HISTORY_COLUMNS)
-        if current is None:
-            merged = new_rows
-        else:
-            merged = current.join(landing.select("symbol"), "symbol", "left_anti").select(*HISTORY_COLUMNS).unionByName(new_rows)
+    bars = history.bars_for_universe(m.bars, m.history_universe)
+    landing = ["symbol", "fetch_id", "fetched_at"]
+    waiting = history.landing_choices(bars).withColumn("batch", F.date_trunc(batch_unit, F.col("fetched_at")))
+    applied = _applied_landings(spark, root)
+    if applied is not None:
+        waiting = waiting.join(applied, landing, "left_anti")
+    batches = [r["batch"] for r in waiting.select("batch").distinct().orderBy("batch").collect()]
+    for batch in batches[:max_batches]:
         staged = versioned.stage(root)
-        tables.write_history_table(merged, staged)
-        versioned.commit(spark, root, staged, meta=key)
-        applied += 1
-    result = versioned.read_current(spark, root, HISTORY_STRUCT)
-    if result is None:
+        waiting.where(F.col("batch") == F.lit(batch)).select(*landing).write.parquet(f"{staged}/landings")
+        # Read back, so that the bars belong to the very landings on the list.
+        listed = spark.read.parquet(f"{staged}/landings")
+        rows = bars.join(listed, landing, "left_semi")
+        history.consolidate(rows, listed).write.parquet(f"{staged}/bars")
+        versioned.commit(spark, root, staged)
+    applied = _applied_landings(spark, root)
+    if applied is None:
         return spark.createDataFrame([], HISTORY_STRUCT)
-    return result.select(*HISTORY_COLUMNS)
+    newest = applied.join(m.history_universe, "symbol", "left_semi").groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_n"))
+    held = spark.read.schema(HISTORY_STRUCT).parquet(*_committed(spark, root, "bars"))
+    return held.join(newest.select("symbol", "_n.*"), landing, "left_semi").select(*HISTORY_COLUMNS)
+
+
+def _committed(spark: SparkSession, root: str, part: str) -> list[str]:
+    """One folder for each committed batch."""
+    log = versioned.commits(spark, root)
+    return [] if log is None else [f"{r['path']}/{part}" for r in log.select("path").collect()]
+
+
+def _applied_landings(spark: SparkSession, root: str) -> DataFrame | None:
+    folders = _committed(spark, root, "landings")
+    return spark.read.parquet(*folders) if folders else None
 
 
 def kpi_change_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -168,7 +164,8 @@ def kpi_change_history(spark: SparkSession, base: str, out: str | None = None) -
     out = _out(spark, out, "kpi_change_history")
     root = f"{out}/kpi_change_history"
     versions = fundamentals.kpi_change_history(Market(spark, base).profiles_typed)
-    versioned.merge_by_key(spark, versions, root, ["symbol", "valid_from"])
+    # A late fetch can end or split earlier versions, so a symbol's versions change together.
+    versioned.merge_by_key(spark, versions, root, ["symbol"])
     return versioned.read_current(spark, root)
 
 

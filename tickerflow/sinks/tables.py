@@ -20,18 +20,19 @@ CSV_OPTIONS = {
 }
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def create_kpi_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the typed KPI table, keyed by a non-null symbol, if it does not exist."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({kpi_ddl_columns()}) USING parquet LOCATION '{location}'")
 
 
 def overwrite_kpi_table(spark: SparkSession, kpis: DataFrame, table: str) -> None:
-    """Replace the KPI table's rows in one overwrite, keeping its declared types."""
+    """Replace the KPI table's rows in one overwrite, keeping its declared types.
+
+    Parquet tables enforce no keys, so null and repeated symbols are refused here.
+    """
+    bad = kpis.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).where("symbol is null or n > 1").select("symbol").take(3)
+    if bad:
+        raise ValueError(f"KPI rows need one non-null symbol each; refused: {[r['symbol'] for r in bad]}")
     cols = [F.col(c.name).cast(f.dataType) for c, f in zip(KPI_COLUMNS, kpi_struct().fields)]
     kpis.select(*cols).write.insertInto(table, overwrite=True)
 

@@ -26,7 +26,9 @@ def commits(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit log of a versioned table, or None before its first commit."""
     try:
         return spark.read.parquet(_log_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -10,22 +10,25 @@ from tickerflow.schema import PROFILE_BODY, PROFILE_KEYS
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def _as_written(body: Column, key: str, parsed: Column) -> Column:
-    """A payload value as text, with numbers exactly as written in the body.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?(?:[0-9][0-9.eE+-]*|Infinity)|NaN)'
+#: A control character, which valid JSON never holds unescaped.
+_MARK = "\x01"
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text with every number turned into a string, digit for digit.
 
     The JSON parser re-renders numbers (``34638730506.31`` becomes
-    ``3.463873050631E10``), so a numeric value is taken from the body text
-    itself. The non-standard tokens ``Infinity`` and ``NaN`` come back as words.
+    ``3.463873050631E10``) and rejects ``Infinity`` and ``NaN``. Strings are matched
+    first, so numbers inside them stay as they are.
     """
-    raw_number = F.regexp_extract(
-        body, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*|-?Infinity|NaN)', 1
-    )
-    return (
-        F.when(parsed.isNull(), F.lit(None).cast("string"))
-        .when(parsed.rlike(r'^"-?(Infinity|NaN)"$'), F.regexp_replace(parsed, '"', ""))
-        .when(parsed.rlike(r"^-?[0-9]") & (raw_number != ""), raw_number)
-        .otherwise(parsed)
-    )
+    marked = F.regexp_replace(body, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
+def body_size(body: Column) -> Column:
+    """How many keys a JSON object has; null for text that is no complete object."""
+    return F.when(body.rlike(r"^\s*\{"), F.size(F.from_json(numbers_as_text(body), "map<string,string>")))
 
 
 def successful_profiles(fetches: DataFrame) -> DataFrame:
@@ -38,15 +41,10 @@ def successful_profiles(fetches: DataFrame) -> DataFrame:
     p = (
         fetches.where(F.col("status") == 200)
         .dropDuplicates(["fetch_id"])
-        .withColumn("_p", F.from_json("body", PROFILE_BODY, _PARSE_OPTIONS))
+        .withColumn("_p", F.from_json(numbers_as_text(F.col("body")), PROFILE_BODY, _PARSE_OPTIONS))
         .where(F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & F.col("body").rlike(r"^\s*\{"))
     )
     return p.select(
         "fetch_id", "symbol", "fetched_at",
-        *[_as_written(F.col("body"), k, F.col("_p")[k]).alias(k) for k in PROFILE_KEYS],
+        *[F.col("_p")[k].alias(k) for k in PROFILE_KEYS],
     )
-
-
-def profile_key_count(body: Column) -> Column:
-    """Number of top-level keys of a JSON object body (null if not an object)."""
-    return F.size(F.json_object_keys(body))

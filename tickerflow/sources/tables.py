@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tickerflow.functions.dates import utc_instant
+from pyspark.sql import types as T
 
 # Landed tables and their zone-less timestamp columns.
 LANDED_TIMESTAMPS = {
@@ -25,14 +24,17 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The table with its landing timestamps turned into instants.
+def landed_schema(spark: SparkSession, base: str, name: str) -> T.StructType:
+    """The table's schema with its landing timestamps as instants.
 
-    Column pruning and filters still reach the Parquet scan: the conversion is a
-    projection over the scan.
+    Read under this schema, the stored UTC wall clock is taken as UTC in any
+    session zone, and the column stays plain, so filters reach the scan.
     """
-    df = read_raw(spark, base, name)
-    ts_cols = LANDED_TIMESTAMPS.get(name, [])
-    if not ts_cols:
-        return df
-    return df.withColumns({c: utc_instant(df[c]) for c in ts_cols})
+    instants = LANDED_TIMESTAMPS.get(name, [])
+    fields = read_raw(spark, base, name).schema.fields
+    return T.StructType([T.StructField(f.name, T.TimestampType() if f.name in instants else f.dataType) for f in fields])
+
+
+def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table with its landing timestamps as instants."""
+    return spark.read.schema(landed_schema(spark, base, name)).parquet(table_path(base, name))

@@ -14,23 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.sinks import versioned
-from tickerflow.sources.tables import LANDED_TIMESTAMPS, table_path
-from tickerflow.functions.dates import utc_instant
+from tickerflow.sources.tables import landed_schema, table_path
 
 
 def landed_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table folder (or file) read as a stream, timestamps as instants."""
     path = table_path(source, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(landed_schema(spark, source, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
-        df = reader.parquet(path)
-    else:
-        # A table landed as a single file: watch its folder for files of that name.
-        df = reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])
-    return df.withColumns({c: utc_instant(F.col(c)) for c in LANDED_TIMESTAMPS.get(name, [])})
+        return reader.parquet(path)
+    # A table landed as a single file: watch its folder for files of that name.
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
