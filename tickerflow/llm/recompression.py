@@ -52,20 +52,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     texts = keyed.select("_key", F.col(text_col).alias("text"))
 
     places = work.keep(texts.mapInPandas(_file_windows(window), "name long, body long, _key long, first int, last int"), "places")
-    shared = places.groupBy("name").agg(F.count(F.lit(1)).alias("n"), (F.min("body") != F.max("body")).alias("varied")).where("n > 1")
-    found = work.keep(places.join(shared.drop("n"), "name"), "shared")
-    work.drop("places")
-
+    # Equal surroundings are counted before names meet, so a passage with many copies stays one row.
+    bodies = places.groupBy("name", "body").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("_key", "first", "last")])
+    names = bodies.groupBy("name").agg(F.sum("n").alias("places"), (F.count(F.lit(1)) > 1).alias("varied")).where("places > 1").drop("places")
+    bodies = work.keep(bodies.join(names, "name"), "bodies")
     # A place whose surroundings recur as a whole needs no closer look.
-    bodies = found.where("varied").groupBy("name", "body").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("_key", "first", "last")).alias("one")
-    )
-    bodies = work.keep(bodies.select("name", "body", "n", "one.*"), "bodies")
-    whole = found.where("not varied").select("_key", "first", "last").unionByName(
-        found.where("varied").join(bodies.where("n > 1").select("name", "body"), ["name", "body"]).select("_key", "first", "last")
-    )
+    whole = places.join(bodies.where("n > 1").select("name", "body"), ["name", "body"]).select("_key", "first", "last")
     # The others are compared window by window with one example of each variant.
-    asked = _columns(bodies.groupBy("_key").agg(F.collect_list(F.struct("name", "n", "first", "last")).alias("at")), "name", "n", "first", "last")
+    asked = _columns(bodies.where("varied").groupBy("_key").agg(F.collect_list(F.struct("name", "n", "first", "last")).alias("at")), "name", "n", "first", "last")
     windows = work.keep(texts.join(asked, "_key").mapInPandas(_hash_windows(window), "name long, hash long, single boolean, _key long, first int"), "windows")
     place = F.xxhash64("_key", "first")
     twice = windows.groupBy("name", "hash").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs").drop("recurs")
@@ -73,7 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
 
     spans = whole.unionByName(part).groupBy("_key").agg(F.collect_list(F.struct(F.col("first").alias("_first"), F.col("last").alias("_last"))).alias("at"))
     spans = work.keep(_columns(spans, "_first", "_last"), "spans")
-    work.drop("shared", "bodies", "windows")
+    work.drop("places", "bodies", "windows")
     kept = keyed.drop("n_words", "n_removed", "kept").join(spans, "_key", "left").withColumn("_kept", _cut(window)(F.col(text_col), F.col("_first"), F.col("_last")))
     return kept.select("*", "_kept.*").drop("_key", "_first", "_last", "_kept")
 
