@@ -38,7 +38,7 @@ class RankTree:
     def best(self) -> int | None:
         """Position of the leftmost pair of the lowest rank, or None when no pair can merge."""
         root = self.nodes[1] if self.width > 1 else self.nodes[-1]
-        return None if root >= NO_PAIR else root % self.width
+        return None if root >= NO_PAIR else root & (self.width - 1)
 
     def put(self, position: int, rank: int) -> None:
         nodes, i = self.nodes, position + self.width
@@ -61,43 +61,49 @@ class PairMerges:
         model = spec["model"]
         self.vocabulary = model["vocab"]
         self.suffix = model["end_of_word_suffix"] or ""
-        #: (left id, right id) to (rank, merged id)
-        self.merges = {
-            (self.vocabulary[a], self.vocabulary[b]): (rank, self.vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])
-        }
+        # Both by (left id, right id).
+        pairs = [(self.vocabulary[a], self.vocabulary[b]) for a, b in model["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.merges = {pair: self.vocabulary[a + b] for pair, (a, b) in zip(pairs, model["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         # Python's \s also takes four control characters that Unicode doesn't count as white space.
         self.words = regex.compile(split.replace("[^\\s", "[^\\p{White_Space}"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.characters = _printable_bytes()
-        self.merged = lru_cache(300_000)(self._merge)
+        # Ids of single bytes inside a word and at its end.
+        self.inner = [self.vocabulary[c] for c in _printable_bytes()]
+        self.final = [self.vocabulary[c + self.suffix] for c in _printable_bytes()]
+        self.merged = lru_cache(600_000)(self._merge)
 
     def _merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word, from its bytes upwards."""
-        letters = [self.characters[b] for b in word.encode("utf-8", "surrogatepass")]
-        letters[-1] += self.suffix
-        ids = [self.vocabulary[c] for c in letters]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        merges, none = self.merges, (NO_PAIR, -1)
-        tree = RankTree([merges.get(pair, none)[0] for pair in zip(ids, ids[1:])])
+        raw = word.encode("utf-8", "surrogatepass")
+        ids = [self.inner[b] for b in raw]
+        ids[-1] = self.final[raw[-1]]
+        end, rank, merges = len(ids), self.ranks.get, self.merges
+        if end == 1:
+            return (ids[0],)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        tree = RankTree([rank(pair, NO_PAIR) for pair in zip(ids, ids[1:])])
         while (i := tree.best()) is not None:
             gone = after[i]
-            ids[i] = merges[ids[i], ids[gone]][1]
-            after[i] = after[gone]
-            if after[gone] < len(ids):
-                before[after[gone]] = i
+            ids[i] = new = merges[ids[i], ids[gone]]
+            ids[gone] = -1
+            after[i] = following = after[gone]
+            if following < end:
+                before[following] = i
                 tree.put(gone, NO_PAIR)
-                tree.put(i, merges.get((ids[i], ids[after[i]]), none)[0])
+                tree.put(i, rank((new, ids[following]), NO_PAIR))
             else:
                 tree.put(i, NO_PAIR)
-            if before[i] >= 0:
-                tree.put(before[i], merges.get((ids[before[i]], ids[i]), none)[0])
-            ids[gone] = -1
-        return tuple(i for i in ids if i >= 0)
+            if (previous := before[i]) >= 0:
+                tree.put(previous, rank((ids[previous], new), NO_PAIR))
+        return tuple([i for i in ids if i >= 0])
 
     def encode(self, text: str) -> list[int]:
+        if text.isalpha() and (word := _lower(unicodedata.normalize("NFC", text))).isalpha():
+            return list(self.merged(word))
         ids: list[int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
@@ -127,7 +133,7 @@ def _printable_bytes() -> list[str]:
 class _Pieces(dict):
     """Ids and decoded text of pieces between ASCII white space, which no word crosses."""
 
-    def __init__(self, coder: PairMerges, limit: int = 600_000):
+    def __init__(self, coder: PairMerges, limit: int = 800_000):
         super().__init__()
         self.coder, self.limit = coder, limit
         self.packed = {i: i.to_bytes(4, "little") for i in coder.tokens}
