@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.text import WordCodes, shingles, split_words
+from tickerflow.llm.text import WordCodes, shingles
 from tickerflow.operators.components import connected_components
 from tickerflow.session import Workspace
 
