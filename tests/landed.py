@@ -12,12 +12,14 @@ BARS_DDL = (
 )
 NEWS_DDL = "response_id bigint, query string, requested_at timestamp_ntz, status int, body string"
 SEARCH_DDL = "search_id bigint, searched_at timestamp_ntz, raw_input string"
+REPLIES_DDL = "reply_id bigint, request string, symbol string, recorded_at timestamp_ntz, status int, body string, error string"
 DDL = {
     "listing_pages": LISTING_DDL,
     "profile_fetches": PROFILE_DDL,
     "price_bars": BARS_DDL,
     "news_responses": NEWS_DDL,
     "symbol_searches": SEARCH_DDL,
+    "vendor_replies": REPLIES_DDL,
 }
 
 

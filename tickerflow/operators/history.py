@@ -167,31 +167,51 @@ def stale_symbols(bars: DataFrame, current: DataFrame, days: int = 10) -> DataFr
 
 
 def bar_sanity_violations(bars: DataFrame) -> DataFrame:
-    """Per price-bar rule, the rows breaking it and the distinct symbols among them."""
-    day = F.substring("date", 1, 10)
-    dup = Window.partitionBy("fetch_id", "period", day)
-    flagged = bars.select(
-        "symbol",
-        F.col("close").isNull().alias("null_close"),
-        (F.col("open") == 0).alias("zero_open"),
-        (F.col("high") < F.col("low")).alias("high_below_low"),
-        (F.col("close").isNotNull() & ((F.col("close") < F.col("low")) | (F.col("close") > F.col("high")))).alias(
-            "close_outside_range"
-        ),
-        (F.col("volume") < 0).alias("negative_volume"),
-        (F.count(F.lit(1)).over(dup) > 1).alias("duplicate_day"),
+    """Per price-bar rule, the rows breaking it and the distinct symbols among them.
+
+    The rules on single rows are counted per symbol before anything is shuffled.
+    Repeated days are found by a count first, so only their own rows are looked up.
+    """
+    close = F.col("close")
+    rules = {
+        "null_close": close.isNull(),
+        "zero_open": F.col("open") == 0,
+        "high_below_low": F.col("high") < F.col("low"),
+        "close_outside_range": (close < F.col("low")) | (close > F.col("high")),
+        "negative_volume": F.col("volume") < 0,
+    }
+    per_symbol = bars.groupBy("symbol").agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    landed_day = bars.select("symbol", "fetch_id", "period", F.substring("date", 1, 10).alias("day"))
+    repeated = landed_day.groupBy("fetch_id", "period", "day").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeats = landed_day.join(repeated, ["fetch_id", "period", "day"], "left_semi").groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    found = per_symbol.unpivot("symbol", list(rules), "rule", "n").unionByName(repeats.withColumn("rule", F.lit("duplicate_day"))).where("n > 0")
+    # Every rule shows, also without a violation.
+    none = found.sparkSession.createDataFrame([(rule,) for rule in [*rules, "duplicate_day"]], "rule string")
+    every = found.withColumn("broken", F.lit(True)).unionByName(none, allowMissingColumns=True)
+    return every.groupBy("rule").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"),
+        F.count_distinct(F.when(F.col("broken"), F.col("symbol"))).alias("symbols"),
     )
-    rules = ["null_close", "zero_open", "high_below_low", "close_outside_range", "negative_volume", "duplicate_day"]
-    long = flagged.select(
-        "symbol",
-        F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(False)).alias("hit")) for r in rules])),
-    ).where("hit")
-    counts = long.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("violations"), F.count_distinct("symbol").alias("symbols")
+
+
+def last_day_bars(bars: DataFrame) -> DataFrame:
+    """Per landing and period, the best bar of its last day, in the form of a landed bar.
+
+    A symbol's latest close depends on nothing else: no landing that holds the
+    latest day of all has a later one.
+    """
+    m = bars.withColumn("trade_date", trade_date_of(F.col("date"))).groupBy("fetch_id", "fetched_at", "symbol", "period").agg(
+        F.max(_best_bar([F.col("trade_date")])).alias("_b")
     )
-    all_rules = counts.sparkSession.createDataFrame([(r,) for r in rules], "rule string")
-    return all_rules.join(counts, "rule", "left").select(
-        "rule",
-        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-        F.coalesce("symbols", F.lit(0)).cast("bigint").alias("symbols"),
+    return m.select(
+        "fetch_id", "fetched_at", "symbol", "period", F.col("_b.trade_date").cast("string").alias("date"),
+        *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUE_COLUMNS],
     )
+
+
+def newest_landing_bars(bars: DataFrame) -> DataFrame:
+    """Of every symbol, listed or not, the rows of its newest landing's first non-empty period."""
+    landings = bars.groupBy("symbol", "fetch_id").agg(F.max("fetched_at").alias("at"), F.min(period_priority(F.col("period"))).alias("_prio"))
+    newest = landings.where("_prio is not null").groupBy("symbol").agg(F.max(F.struct("at", "fetch_id", "_prio")).alias("_n"))
+    chosen = _chosen_period(newest.select("symbol", "_n.fetch_id", "_n._prio"))
+    return bars.join(chosen, ["symbol", "fetch_id", "period"], "left_semi").select(*PRICE_BARS_COLUMNS)

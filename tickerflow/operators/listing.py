@@ -39,6 +39,17 @@ def current_listing(listing_rows: DataFrame, usable_pages: DataFrame) -> DataFra
     return _one_row_per_symbol(rows, []).select(*LISTING_FIELDS)
 
 
+def current_pages(usable_pages: DataFrame) -> DataFrame:
+    """The pages of the latest snapshot day."""
+    days = _snapshot_day(usable_pages)
+    return days.where(F.col("snapshot_date") == days.select(F.max("snapshot_date")).scalar()).drop("snapshot_date")
+
+
+def snapshot_days(usable_pages: DataFrame) -> DataFrame:
+    """Every calendar day with a usable page, even one that lists nothing."""
+    return _snapshot_day(usable_pages).select("snapshot_date").distinct()
+
+
 def snapshots(listing_rows: DataFrame) -> DataFrame:
     """Every snapshot day, one row per symbol text per day, as in the current listing."""
     return _one_row_per_symbol(_snapshot_day(listing_rows), ["snapshot_date"]).select(
@@ -74,8 +85,7 @@ def listing_changes(listing_rows: DataFrame, pages: DataFrame) -> DataFrame:
     on (day, symbol).
     """
     snaps = snapshots(listing_rows)
-    days = pages.select(utc_date_of_instant(F.col("requested_at")).alias("snapshot_date")).distinct()
-    pairs = days.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).where(
+    pairs = snapshot_days(pages).withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).where(
         F.col("prev_date").isNotNull()
     )
     new = snaps.join(pairs, "snapshot_date").select(

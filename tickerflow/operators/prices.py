@@ -88,27 +88,27 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 
 
 def max_drawdown(daily: DataFrame) -> DataFrame:
-    """Largest peak-to-trough fall of close per symbol, with its peak and trough days."""
-    w = _by_symbol()
-    pos = daily.where(F.col("close") > 0).select("symbol", "trade_date", "close")
-    run = pos.withColumn("_peak", F.max("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    run = run.withColumn("_dd", 1 - F.col("close") / F.col("_peak"))
-    # Trough: the largest drawdown, earliest day first.
-    trough = run.groupBy("symbol").agg(
-        F.max(F.struct(F.col("_dd"), F.negative(F.unix_date("trade_date")).alias("_neg"), F.col("_peak"))).alias("_t")
-    ).select(
-        "symbol", F.col("_t._dd").alias("max_drawdown"),
-        F.date_from_unix_date(F.negative(F.col("_t._neg"))).alias("trough_date"), F.col("_t._peak").alias("_tpeak"),
+    """Largest peak-to-trough fall of close per symbol, with its peak and trough days.
+
+    The running maximum carries its latest day along, so one window and one
+    grouping over the same partitioning are enough.
+    """
+    so_far = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = daily.where(F.col("close") > 0).select(
+        "symbol", "trade_date", "close", F.max(F.struct("close", "trade_date")).over(so_far).alias("_peak")
+    )
+    # The largest drawdown, earliest day first.
+    fall = F.struct(
+        (1 - F.col("close") / F.col("_peak.close")).alias("drawdown"),
+        F.negative(F.unix_date("trade_date")).alias("earliest"),
+        F.col("_peak.trade_date").alias("peak_date"),
     )
-    peaks = run.join(trough, "symbol").where(
-        (F.col("trade_date") <= F.col("trough_date")) & (F.col("close") == F.col("_tpeak"))
-    ).groupBy("symbol").agg(F.max("trade_date").alias("peak_date"))
-    res = trough.join(peaks, "symbol", "left")
-    zero = F.col("max_drawdown") == 0
-    return res.select(
-        "symbol", "max_drawdown",
-        F.when(~zero, F.col("peak_date")).alias("peak_date"),
-        F.when(~zero, F.col("trough_date")).alias("trough_date"),
+    worst = run.groupBy("symbol").agg(F.max(fall).alias("_w"))
+    fell = F.col("_w.drawdown") != 0
+    return worst.select(
+        "symbol", F.col("_w.drawdown").alias("max_drawdown"),
+        F.when(fell, F.col("_w.peak_date")).alias("peak_date"),
+        F.when(fell, F.date_from_unix_date(F.negative(F.col("_w.earliest")))).alias("trough_date"),
     )
 
 
@@ -152,12 +152,10 @@ def monthly_bars(daily: DataFrame) -> DataFrame:
 
 def week52_range(daily: DataFrame) -> DataFrame:
     """52-week high and low as of each symbol's latest day, and the latest close's place between them."""
-    last = daily.groupBy("symbol").agg(F.max(F.struct("trade_date", "close")).alias("_l")).select(
-        "symbol", F.col("_l.trade_date").alias("as_of"), F.col("_l.close").alias("last_close")
+    dated = daily.withColumn("as_of", F.max("trade_date").over(Window.partitionBy("symbol")))
+    rng = dated.where(F.col("trade_date") > F.date_sub("as_of", 365)).groupBy("symbol", "as_of").agg(
+        F.max("high").alias("high52"), F.min("low").alias("low52"), F.max_by("close", "trade_date").alias("last_close")
     )
-    rng = daily.join(last, "symbol").where(
-        (F.col("trade_date") > F.date_sub("as_of", 365)) & (F.col("trade_date") <= F.col("as_of"))
-    ).groupBy("symbol", "as_of", "last_close").agg(F.max("high").alias("high52"), F.min("low").alias("low52"))
     pct = F.when(F.col("high52") != F.col("low52"), (F.col("last_close") - F.col("low52")) / (F.col("high52") - F.col("low52")))
     return rng.select("symbol", "as_of", "high52", "low52", "last_close", pct.alias("pct_of_range"))
 
@@ -248,6 +246,16 @@ def return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select("symbol", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def sector_index(returns: DataFrame, current: DataFrame) -> DataFrame:
+    """Equal-weighted daily return of every sector and the index level it makes, starting from 100."""
+    sectors = current.where(F.col("sector").isNotNull()).select("symbol", "sector")
+    days = returns.where(F.col("ret").isNotNull()).join(sectors, "symbol").groupBy("sector", "trade_date").agg(
+        F.count(F.lit(1)).alias("members"), F.avg("ret").alias("ret")
+    )
+    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("level", 100 * F.product(1 + F.col("ret")).over(so_far))
+
+
 def market_returns(returns: DataFrame) -> DataFrame:
     """Equal-weighted market return per trading day: mean return over symbols."""
     return returns.where(F.col("ret").isNotNull()).groupBy("trade_date").agg(F.avg("ret").alias("mkt"))

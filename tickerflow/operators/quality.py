@@ -79,22 +79,17 @@ def ingest_report(profile_outcome: DataFrame, history_outcome: DataFrame) -> Dat
 
 def coverage_reconcile(current: DataFrame, kpis: DataFrame, fetches: DataFrame, bars: DataFrame,
                        history: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per symbol seen anywhere: listed, has KPIs, has bars, has history, has news."""
-    def flag(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.select(F.col(col).alias("symbol")).where(F.col("symbol").isNotNull()).distinct().withColumn(name, F.lit(True))
-
-    listed = flag(current, "symbol", "listed")
-    has_kpis = flag(kpis, "symbol", "has_kpis")
-    has_bars = flag(bars, "symbol", "has_bars")
-    has_history = flag(history, "symbol", "has_history")
-    has_news = flag(articles, "query", "has_news")
-    seen = (
-        current.select("symbol").unionByName(fetches.select("symbol")).unionByName(bars.select("symbol"))
-        .unionByName(responses.select(F.col("query").alias("symbol")))
-        .where(F.col("symbol").isNotNull()).distinct()
+    """Per symbol seen anywhere: listed, has KPIs, has bars, has history, has news.
+
+    Every table names the symbols it holds; one grouping brings them together.
+    """
+    flags = ["listed", "has_kpis", "has_bars", "has_history", "has_news"]
+    holders = [(current, "symbol"), (kpis, "symbol"), (bars, "symbol"), (history, "symbol"), (articles, "query"),
+               (fetches, "symbol"), (responses, "query")]
+    named = None
+    for at, (table, column) in enumerate(holders):
+        part = table.select(F.col(column).alias("symbol"), F.lit(at).alias("holder"))
+        named = part if named is None else named.unionByName(part)
+    return named.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        *[F.bool_or(F.col("holder") == at).alias(flag) for at, flag in enumerate(flags)]
     )
-    out = seen
-    for f in (listed, has_kpis, has_bars, has_history, has_news):
-        out = out.join(f, "symbol", "left")
-    names = ["listed", "has_kpis", "has_bars", "has_history", "has_news"]
-    return out.select("symbol", *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])

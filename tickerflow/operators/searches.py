@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import utc_date_of_instant
@@ -46,3 +46,34 @@ def search_distinct_symbols_approx(searches: DataFrame, rsd: float = 0.01) -> Da
     return _daily_symbols(searches).groupBy("search_date").agg(
         F.approx_count_distinct("symbol", rsd).alias("approx_symbols")
     )
+
+
+def _with_deletions(text: Column) -> Column:
+    """The text and everything that deleting one or two of its characters leaves."""
+    def shorter(t: Column) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.char_length(t)), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.char_length(t))))
+        return F.when(F.char_length(t) > 0, cut).otherwise(F.array().cast("array<string>"))
+
+    once = F.array_distinct(shorter(text))
+    return F.array_distinct(F.concat(F.array(text), once, F.flatten(F.transform(once, shorter))))
+
+
+def did_you_mean(searched: DataFrame, universe: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` listed symbols within two typing errors of every searched symbol that is not listed.
+
+    Two texts at most two edits apart share a text that is left when up to two
+    characters of each are deleted. Joining on those texts finds every pair
+    without comparing all searches with all symbols.
+    """
+    unknown = searched.where(F.col("symbol").isNotNull() & ~F.col("known")).groupBy(F.col("symbol").alias("searched")).agg(F.count(F.lit(1)).alias("searches"))
+    plain = F.coalesce(normalize_symbol(F.col("symbol")), F.lit(""))
+    listed = universe.select(F.col("symbol").alias("suggestion"), plain.alias("plain"))
+    longest = listed.select(F.max(F.char_length("plain"))).scalar()
+    # Longer texts can't match; leaving them out keeps the deletions of pasted texts away.
+    typed = unknown.where(F.char_length("searched") <= longest + 2)
+    pairs = typed.withColumn("left", F.explode(_with_deletions(F.col("searched")))).join(
+        listed.withColumn("left", F.explode(_with_deletions(F.col("plain")))), "left"
+    )
+    near = pairs.withColumn("distance", F.levenshtein("searched", "plain")).where("distance <= 2").select("searched", "searches", "suggestion", "distance").distinct()
+    order = Window.partitionBy("searched").orderBy("distance", "suggestion")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("searched", "rank", "suggestion", "distance", "searches")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import fundamentals, history, listing, news, prices, quality, searches, serving
+from tickerflow.operators import fundamentals, history, listing, news, panel, prices, quality, searches, serving
 from tickerflow.plans.market import Market
 from tickerflow.sources import listings as listing_source
 
@@ -263,6 +263,17 @@ def previous_close_check(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def sector_index_daily(spark: SparkSession, base: str) -> DataFrame:
+    m = Market(spark, base)
+    return prices.sector_index(m.returns, m.current)
+
+
+def point_in_time_panel(spark: SparkSession, base: str) -> DataFrame:
+    m = Market(spark, base)
+    days = listing.snapshot_days(listing_source.usable_pages(m.listing_pages))
+    return panel.point_in_time_panel(history.upsert_by_day(m.bars), m.profiles_typed, listing.snapshots(m.listing_rows), days)
+
+
 # News
 def news_articles(spark: SparkSession, base: str) -> DataFrame:
     return Market(spark, base).articles
@@ -324,6 +335,17 @@ def search_distinct_symbols_approx(spark: SparkSession, base: str) -> DataFrame:
     return searches.search_distinct_symbols_approx(Market(spark, base).searches)
 
 
+def search_did_you_mean(spark: SparkSession, base: str) -> DataFrame:
+    m = Market(spark, base)
+    return searches.did_you_mean(search_normalize(spark, base), m.history_universe)
+
+
+# Calls of a daily run
+def fetch_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The run's vendor calls, answered from recorded replies."""
+    return Market(spark, base).payloads
+
+
 # Quality
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     m = Market(spark, base)

@@ -11,12 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import fundamentals, history, news
+from tickerflow.operators import fundamentals, history, listing, news
 from tickerflow.plans.market import Market
-from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT
+from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT, PRICE_BARS_COLUMNS
 from tickerflow.session import run_dir
 from tickerflow.sinks import tables, versioned
 from tickerflow.sources import listings as listing_source
+from tickerflow.sources import replies
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -69,6 +70,49 @@ def kpi_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) ->
     return tables.read_kpi_csv(spark, f"{out}/kpi_csv")
 
 
+def listing_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write every record of the current listing snapshot as headered CSV and read it back."""
+    path = f"{_out(spark, out, 'listing_csv')}/listing_csv"
+    pages = listing.current_pages(listing_source.usable_pages(Market(spark, base).listing_pages))
+    tables.write_listing_csv(listing_source.payload_rows(pages), path)
+    return tables.read_listing_csv(spark, path)
+
+
+def history_symbol_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Keep every symbol's newest landing in files of its own and read all symbols back.
+
+    A later run replaces only symbols with a newer landing than the one on file,
+    so landings may arrive in any order.
+    """
+    path = f"{_out(spark, out, 'symbol_files')}/history"
+    bars = history.newest_landing_bars(Market(spark, base).bars)
+    newest = lambda rows: rows.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("at"))
+    held = tables.read_symbol_files(spark, path, bars.schema)
+    if held is not None:
+        older = newest(bars).join(newest(held).withColumnRenamed("at", "held"), "symbol").where("at <= held")
+        bars = bars.join(older.select("symbol"), "symbol", "left_anti")
+    tables.write_symbol_files(bars, path)
+    written = tables.read_symbol_files(spark, path, bars.schema)
+    return (spark.createDataFrame([], bars.schema) if written is None else written).select(*PRICE_BARS_COLUMNS[2:], *PRICE_BARS_COLUMNS[:2])
+
+
+def history_table_load(spark: SparkSession, base: str, out: str | None = None, table: str | None = None) -> DataFrame:
+    """Load the consolidated history into its declared table and return what the table holds."""
+    out = _out(spark, out, "history_table")
+    table = table or f"history_{uuid.uuid4().hex[:12]}"
+    tables.load_history_table(spark, Market(spark, base).history, table, f"{out}/history_table", f"{out}/history_rejected")
+    return spark.table(table)
+
+
+def history_extract(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Turn the run's price payloads into dated bars, kept in files of their own per symbol."""
+    path = f"{_out(spark, out, 'history_extract')}/bars"
+    bars = replies.history_bars(Market(spark, base).payloads)
+    tables.write_symbol_files(bars, path)
+    written = tables.read_symbol_files(spark, path, bars.schema)
+    return spark.createDataFrame([], bars.schema) if written is None else written
+
+
 REFRESH_TABLES = ("listing_snapshot", "kpi", "history")
 
 
@@ -175,4 +219,3 @@ def history_upsert_by_day(spark: SparkSession, base: str, out: str | None = None
     root = f"{out}/daily_bar_table"
     versioned.merge_by_key(spark, history.upsert_by_day(Market(spark, base).bars), root, ["symbol", "trade_date"])
     return versioned.read_current(spark, root)
-

@@ -14,6 +14,7 @@ from tickerflow.operators import fundamentals, history, listing, prices
 from tickerflow.sources import listings as listing_source
 from tickerflow.sources import news as news_source
 from tickerflow.sources import profiles as profile_source
+from tickerflow.sources import replies
 from tickerflow.sources.tables import read_landed
 
 
@@ -103,6 +104,11 @@ class Market:
     def articles(self) -> DataFrame:
         return news_source.news_articles(self.news_responses)
 
+    # Calls of a daily run
+    @cached_property
+    def payloads(self) -> DataFrame:
+        return replies.payloads(self.kpi_universe, self.history_universe, self.table("vendor_replies"))
+
     # Searches
     @cached_property
     def searches(self) -> DataFrame:

@@ -135,6 +135,18 @@ LISTING_BODY = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
+# Keys of a listing record, in the order of the listing file.
+LISTING_PAYLOAD_KEYS = [
+    "symbol", "name", "lastsale", "netchange", "pctchange", "volume",
+    "marketCap", "country", "ipoyear", "industry", "sector", "url",
+]
+
+# A recorded price history: lists aligned by position, oldest first.
+HISTORY_BODY = (
+    "timezone string, timestamp array<bigint>, open array<double>, high array<double>, low array<double>, "
+    "close array<double>, volume array<bigint>, dividends array<double>, splits array<double>, _corrupt string"
+)
+
 # News response body: articles in list order, newest first.
 ARTICLE_STRUCT = T.StructType([
     T.StructField("source", T.StructType([

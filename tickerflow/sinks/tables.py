@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT, KPI_COLUMNS, kpi_ddl_columns, kpi_file_struct, kpi_struct
+from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT, KPI_COLUMNS, LISTING_PAYLOAD_KEYS, kpi_ddl_columns, kpi_file_struct, kpi_struct
 
 CSV_OPTIONS = {
     "header": "true",
@@ -53,6 +55,61 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f"`{c.file_name}`").alias(c.name) for c in KPI_COLUMNS])
 
 
+def write_listing_csv(rows: DataFrame, path: str) -> None:
+    """The listing snapshot as headered CSV, replacing the previous one; nulls as empty fields."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a listing CSV back as text. Header names must match the columns, letter case aside."""
+    schema = ", ".join(f"{k} string" for k in LISTING_PAYLOAD_KEYS)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
+
+
+def write_symbol_files(bars: DataFrame, path: str) -> None:
+    """One folder of files per symbol; replaces only the folders of the symbols in ``bars``.
+
+    The folder's name is a copy of the symbol. The files hold the symbol too, so
+    no rule for folder names can change it.
+    """
+    (
+        bars.withColumn("folder", F.col("symbol"))
+        .repartitionByRange("symbol", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("folder")
+        .parquet(path)
+    )
+
+
+def read_symbol_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """All symbols' files as one table, or None before the first write."""
+    try:
+        return spark.read.schema(T.StructType([*schema.fields, T.StructField("folder", T.StringType())])).parquet(path).drop("folder")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+#: The declared history table: the landed bar values, then the symbol that partitions it.
+HISTORY_TABLE = "date string, open double, high double, low double, close double, volume bigint, dividends double, stock_splits double, symbol string"
+SYMBOL_LIMIT = 10
+
+
+def load_history_table(spark: SparkSession, history: DataFrame, table: str, location: str, rejected: str) -> None:
+    """Replace the rows of the declared history table in one overwrite; create it first if it is absent.
+
+    Rows whose symbol is null or has more than ten characters break the
+    declaration. They are written to ``rejected`` unchanged.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_TABLE}) USING parquet PARTITIONED BY (symbol) LOCATION '{location}'")
+    rows = history.select(*spark.table(table).columns)
+    fits = F.coalesce(F.char_length("symbol") <= SYMBOL_LIMIT, F.lit(False))
+    rows.where(~fits).write.mode("overwrite").parquet(rejected)
+    rows.where(fits).repartitionByRange("symbol", "date").write.insertInto(table, overwrite=True)
+
+
 def write_history_by_symbol(history: DataFrame, path: str) -> None:
     """Per-symbol history folders; replaces only the symbols present in ``history``.
 
@@ -87,10 +144,6 @@ def write_history_table(history: DataFrame, path: str) -> None:
     )
 
 
-def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_STRUCT).parquet(path)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], truncate: bool = True) -> None:
     """Replace a JDBC table's rows; with ``truncate`` the table (and its key) is kept."""
     df.write.mode("overwrite").option("truncate", str(truncate).lower()).jdbc(url, table, properties=properties)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import empty_as_null
-from tickerflow.schema import LISTING_BODY
+from tickerflow.schema import LISTING_BODY, LISTING_PAYLOAD_KEYS
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -73,3 +73,9 @@ def listing_rows(pages: DataFrame) -> DataFrame:
         last_sale.try_cast("double").alias("last_sale"),
         field("marketCap").try_cast("double").alias("market_cap"),
     )
+
+
+def payload_rows(usable: DataFrame) -> DataFrame:
+    """The twelve payload fields of every listing record as text, repeated and nameless symbols included."""
+    records = usable.select(F.explode("rows").alias("r"))
+    return records.select(*[empty_as_null(F.col("r")[k]).alias(k) for k in LISTING_PAYLOAD_KEYS])

@@ -12,6 +12,7 @@ LANDED_TIMESTAMPS = {
     "price_bars": ["fetched_at"],
     "news_responses": ["requested_at"],
     "symbol_searches": ["searched_at"],
+    "vendor_replies": ["recorded_at"],
 }
 
 

@@ -67,21 +67,21 @@ def stream_latest_close(spark: SparkSession, base: str, out: str | None = None)
     """Every symbol's latest daily close, kept current while bar landings stream in.
 
     Rows of a landing may arrive in several micro-batches and landings may
-    arrive out of fetch order, so each batch is first appended to a landed
-    store (one folder per batch id, rewritten on replay); then the symbols it
-    touched are recomputed from the store with the day-level merge rule and
-    upserted into the keyed table.
+    arrive out of fetch order. Each batch therefore leaves one bar per landing
+    and period, that of its last day, in a store (one folder per batch id,
+    rewritten on replay). The symbols it touched are recomputed from the store
+    with the day-level merge rule and upserted into the keyed table.
     """
     out = _out(spark, out, "latest_close")
-    store = f"{out}/landed"
+    store = f"{out}/last_days"
     root = f"{out}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        landed = sp.read.parquet(store).drop("batch")
-        touched = batch.select("symbol").distinct()
-        days = history.upsert_by_day(landed.join(touched, "symbol", "left_semi"))
+        history.last_day_bars(batch).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        kept = sp.read.parquet(store).drop("batch")
+        touched = sp.read.parquet(f"{store}/batch={batch_id}").select("symbol").distinct()
+        days = history.upsert_by_day(kept.join(touched, "symbol", "left_semi"))
         latest = days.groupBy("symbol").agg(F.max(F.struct("trade_date", "close", "fetch_id")).alias("_l")).select(
             "symbol", "_l.trade_date", "_l.close", "_l.fetch_id"
         )
