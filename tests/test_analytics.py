@@ -138,3 +138,33 @@ def test_suggestions_equal_a_full_comparison(spark):
         near = sorted((_edits(s, c.strip().upper()), c) for c in listed)
         expect += [(s, rank, c, d, searched.count(s)) for rank, (d, c) in enumerate(near[:3], 1) if d <= 2]
     assert sorted(map(tuple, jobs.search_did_you_mean(spark, base).collect())) == sorted(expect)
+
+
+def test_monthly_bars_and_previous_close(spark):
+    fetch = (1, "A", ts("2026-02-03 09:00:00"), 200, json.dumps({"previousClose": 6.5}), None)
+    at = "2026-07-05 00:00:00"
+    bars = [
+        bar(1, at, "A", "max", "2026-01-05", 3.0, volume=1, open_=2.0, high=4.0, low=2.0),
+        bar(1, at, "A", "max", "2026-01-06", 6.0, volume=3, open_=3.0, high=7.0, low=5.0),
+        bar(1, at, "A", "max", "2026-02-02", 6.0, volume=0),
+        bar(1, at, "A", "max", "2026-02-03", 9.0, volume=0),
+    ]
+    base = _market(spark, {}, price_bars=bars, profile_fetches=[fetch])
+    months = {r.month.month: r for r in jobs.monthly_bars(spark, base).collect()}
+    january, february = months[1], months[2]
+    assert (january.open, january.high, january.low, january.close, january.volume, january.days, january.vwap) == (2.0, 7.0, 2.0, 6.0, 4, 2, 5.25)
+    assert (february.close, february.volume, february.vwap) == (9.0, 0, None)
+    # The bar of the fetch day itself was not known yet.
+    assert [(r.bar_date.day, r.bar_close, r.abs_diff) for r in jobs.previous_close_check(spark, base).collect()] == [(2, 6.0, 0.5)]
+
+
+def test_typed_lookup_and_table_rules(spark):
+    long = "ELEVENCHARS"
+    page = (1, ts("2026-07-01 10:00:00"), 1, 100, 200, listing_body([listing_row("A"), listing_row(long, name="n" * 256)]))
+    fetches = [(i, s, ts("2026-07-01 00:00:00"), 200, json.dumps({"marketCap": 5 + i, "beta": 1.5}), None) for i, s in enumerate(["A", long])]
+    base = _market(spark, {}, listing_pages=[page], profile_fetches=fetches, price_bars=[bar(1, "2026-07-05 00:00:00", long, "max", "2026-01-05", 1.0)] * 2)
+    found = jobs.kpi_lookup(spark, base, " a\t").collect()
+    assert [(r.symbol, r.market_capitalization, r.beta) for r in found] == [("A", 5, 1.5)] and len(found[0]) == 34
+    assert jobs.kpi_lookup(spark, base, "' or 1=1 --").count() == 0
+    assert {r.rule: r.violations for r in jobs.constraint_violations(spark, base).collect()} == {
+        "kpi_null_symbol": 0, "kpi_duplicate_symbol": 0, "kpi_symbol_too_long": 1, "kpi_text_too_long": 1, "history_null_symbol": 0, "history_symbol_too_long": 2}
