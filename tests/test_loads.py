@@ -85,6 +85,15 @@ def test_incremental_history_takes_late_landings(spark, tmp_out):
     assert got == rows_of(jobs.consolidated_history(spark, base)) and {r[0]: r[6] for r in got} == {"A": 3.0, "B": 2.0}
 
 
+def test_late_landing_only_adds_days(spark, tmp_out):
+    """The second run sees only a landing that is older than the one already merged."""
+    new = [bar(2, "2026-07-05 00:00:00", "A", "max", "2026-07-02", 2.0)]
+    old = [bar(1, "2026-07-03 00:00:00", "A", "max", day, 1.0) for day in ("2026-07-01", "2026-07-02")]
+    loads.history_upsert_by_day(spark, write_landed(spark, {"price_bars": new}), tmp_out)
+    got = loads.history_upsert_by_day(spark, write_landed(spark, {"price_bars": old}), tmp_out)
+    assert sorted((r.trade_date.day, r.close, r.fetch_id) for r in got.collect()) == [(1, 1.0, 1), (2, 2.0, 2)]
+
+
 def test_late_fetch_leaves_one_current_version(spark, tmp_out):
     fetch = lambda i, day, cap: (i, "A", ts(f"2026-07-{day} 00:00:00"), 200, json.dumps({"marketCap": cap}), None)
     early = [fetch(1, "01", 5), fetch(2, "20", 6)]

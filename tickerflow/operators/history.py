@@ -119,7 +119,12 @@ def landing_day_bars(bars: DataFrame) -> DataFrame:
 
 
 def upsert_by_day(bars: DataFrame) -> DataFrame:
-    """One bar per symbol and day from the newest landing that has the day.
+    """One bar per symbol and day from the newest landing that has the day."""
+    return newest_day_bars(bars).drop("fetched_at")
+
+
+def newest_day_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and day with the landing it came from, the newest that has the day.
 
     A grouped max over (symbol, day) keyed first by landing recency; partial
     aggregation reduces a frequently refetched symbol before the shuffle.
@@ -130,7 +135,7 @@ def upsert_by_day(bars: DataFrame) -> DataFrame:
     )
     m = per_landing.groupBy("symbol", "trade_date").agg(F.max(packed).alias("_b"))
     return m.select(
-        "symbol", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUE_COLUMNS], F.col("_b.fetch_id")
+        "symbol", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "_b.fetch_id", "_b.fetched_at"
     )
 
 

@@ -214,8 +214,12 @@ def kpi_change_history(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def history_upsert_by_day(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Merge every landing into the daily bar table by symbol and day (update or insert)."""
-    out = _out(spark, out, "daily_bar_table")
-    root = f"{out}/daily_bar_table"
-    versioned.merge_by_key(spark, history.upsert_by_day(Market(spark, base).bars), root, ["symbol", "trade_date"])
-    return versioned.read_current(spark, root)
+    """Merge every landing into the daily bar table by symbol and day (update or insert).
+
+    The table keeps when each bar was fetched, so a late, older landing never
+    replaces a newer bar.
+    """
+    root = f"{_out(spark, out, 'daily_bar_table')}/daily_bar_table"
+    days = history.newest_day_bars(Market(spark, base).bars)
+    versioned.keep_newest(spark, root, days, ["symbol", "trade_date"], ["fetched_at", "fetch_id"])
+    return versioned.read_current(spark, root, days.schema).drop("fetched_at")

@@ -11,9 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerflow.sinks import versioned
 from tickerflow.sources.tables import landed_schema, table_path
 
 
@@ -44,13 +42,3 @@ def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame,
         writer = writer.foreachBatch(handler)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def keep_newest(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str], order: list[str]) -> None:
-    """Merge ``incoming`` into the keyed table, keeping per key the row greatest by ``order``."""
-    current = versioned.read_current(spark, root, incoming.schema)
-    both = incoming if current is None else current.unionByName(incoming)
-    others = [c for c in incoming.columns if c not in keys]
-    packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*others).alias("_row"))
-    merged = both.groupBy(*keys).agg(F.max(packed).alias("_m")).select(*keys, "_m._row.*").select(*incoming.columns)
-    versioned.write_version(spark, merged, root)

@@ -17,7 +17,7 @@ from tickerflow.session import run_dir
 from tickerflow.sinks import versioned
 from tickerflow.sources import news as news_source
 from tickerflow.sources import profiles as profile_source
-from tickerflow.streaming.common import keep_newest, landed_stream, run_to_end
+from tickerflow.streaming.common import landed_stream, run_to_end
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -56,7 +56,7 @@ def stream_profile_upsert(spark: SparkSession, base: str, out: str | None = None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         typed = fundamentals.typed_profiles(profile_source.successful_profiles(batch)).select(*cols)
-        keep_newest(batch.sparkSession, root, typed, ["symbol"], ["fetched_at", "fetch_id"])
+        versioned.keep_newest(batch.sparkSession, root, typed, ["symbol"], ["fetched_at", "fetch_id"])
 
     run_to_end(landed_stream(spark, base, "profile_fetches"), f"{out}/checkpoint", upsert)
     return _final(spark, root, "symbol string, fetch_id bigint, fetched_at timestamp, market_capitalization bigint, "
