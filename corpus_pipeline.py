@@ -38,8 +38,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing.pack(docs)
+    """The place of every piece of every document in the training sequences, with the piece's text."""
+    return packing.pack(docs, with_text=True)
 
 
 def _with_text(docs: DataFrame, found: DataFrame, text) -> DataFrame:

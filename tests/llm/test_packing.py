@@ -41,5 +41,18 @@ def test_all_words_and_no_conflicts(spark):
         assert len(sources) == len(set(sources))
 
 
+def test_pieces_carry_their_text(spark):
+    long = "  é1\u00a0x\tb\n\n" + " ".join(f"w{i}\r\n" for i in range(70)) + " "
+    rows = [(1, long, "a"), (2, "short  one", "a"), (2, "another\none", None), (None, " x y", "b"), (None, "z", "b"), (5, " ", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = pack(docs, capacity=32, with_text=True).collect()
+    assert all(len(r["text"].encode().split()) == r["n_words"] for r in got)
+    pieces = sorted((r["first_word"], r["text"]) for r in got if r["doc_id"] == 1)
+    assert [first for first, _ in pieces] == [0, 32, 64] and "".join(text for _, text in pieces) == long
+    assert sorted(r["text"] for r in got if r["doc_id"] != 1) == sorted(t for i, t, _ in rows[1:5])
+    places = [[r[c] for c in ("bin_id", "doc_id", "first_word", "n_words")] for r in got]
+    assert sorted(places, key=str) == sorted(([r[c] for c in ("bin_id", "doc_id", "first_word", "n_words")] for r in pack(docs, capacity=32).collect()), key=str)
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -1,0 +1,8 @@
+"""The corpus pipeline's result holds the cleaned text itself."""
+
+import corpus_pipeline
+
+
+def test_sequences_can_be_built_from_the_result(spark, sf001):
+    rows = corpus_pipeline.run(spark, sf001).collect()
+    assert rows and all(len(r["text"].encode().split()) == r["n_words"] for r in rows)

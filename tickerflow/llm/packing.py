@@ -8,7 +8,9 @@ the compatible bin that it fills best.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import xxhash
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from tickerflow.llm.text import split_words
 from tickerflow.session import Workspace
 
-PLACED = "bin_id long, source string, doc_id long, first_word long, n_words long"
+PLACED = "bin_id long, source string, doc_id long, first_word long, n_words long, row long"
+#: The words that ``split_words`` finds.
+_WORD = re.compile(rb"[^\t-\r ]+")
 
 
 class Bins:
@@ -57,7 +61,14 @@ class Bins:
             self.sizes |= 1 << room
 
 
-def pack(docs: DataFrame, capacity: int = 2048, shard: int = 8192,
+def cut(text: str, size: int) -> list[str]:
+    """The text in parts of ``size`` words and a rest. White space stays, so the parts joined give the text again."""
+    data = text.encode("utf-8", "surrogatepass")
+    cuts = [0, *(word.start() for word in islice(_WORD.finditer(data), size, None, size)), len(data)]
+    return [data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(cuts, cuts[1:])]
+
+
+def pack(docs: DataFrame, capacity: int = 2048, shard: int = 8192, with_text: bool = False,
          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Where each piece of each document goes: ``bin_id``, ``source``, ``doc_id``, ``first_word``, ``n_words``.
 
@@ -66,6 +77,8 @@ def pack(docs: DataFrame, capacity: int = 2048, shard: int = 8192,
     form a duplicate cluster. A null source conflicts with nothing. Null and blank
     texts have no piece. Rows with a repeated or null id are documents of their
     own. A shard holds about ``shard`` documents whatever the table's size.
+
+    ``with_text`` adds each piece's ``text``, for callers that don't keep ``docs``.
     """
     work = Workspace(docs.sparkSession, "packing")
 
@@ -75,10 +88,11 @@ def pack(docs: DataFrame, capacity: int = 2048, shard: int = 8192,
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "source": batch["source"], "n": [len(w) for w in words],
                 "cluster": [xxhash.xxh3_64_intdigest(b" ".join(w).lower()) >> 1 for w in words],
+                **({"text": batch["text"]} if with_text else {}),
             })
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).cast("string").alias("source"))
-    sizes = rows.mapInPandas(measure, "doc_id long, source string, n long, cluster long").where("n > 0")
+    sizes = rows.mapInPandas(measure, "doc_id long, source string, n long, cluster long" + ", text string" * with_text).where("n > 0")
     sizes = work.keep(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     shards = max(1, -(-sizes.count() // shard))
 
@@ -87,12 +101,24 @@ def pack(docs: DataFrame, capacity: int = 2048, shard: int = 8192,
         bits: dict = {}
         bit = lambda value: 1 << bits.setdefault(value, len(bits))
         group = group.assign(rest=group["n"] % capacity).sort_values(["rest", "row"], ascending=[False, True])
-        for n, rest, source, cluster, doc in zip(group["n"], group["rest"], group["source"], group["cluster"], group["doc_id"]):
+        for n, rest, source, cluster, doc, row in zip(group["n"], group["rest"], group["source"], group["cluster"], group["doc_id"], group["row"]):
             own = 0 if pd.isna(source) else bit(source)
             pieces = [(first, capacity) for first in range(0, n - rest, capacity)] + [(n - rest, rest)] * (rest > 0)
-            placed += [(bins.place(size, own, bit(cluster)), source, doc, first, size) for first, size in pieces]
-        out = pd.DataFrame(placed, columns=["bin_id", "source", "doc_id", "first_word", "n_words"])
+            placed += [(bins.place(size, own, bit(cluster)), source, doc, first, size, row) for first, size in pieces]
+        out = pd.DataFrame(placed, columns=["bin_id", "source", "doc_id", "first_word", "n_words", "row"])
         return out.assign(bin_id=out["bin_id"] + (int(group["shard"].iloc[0]) << 32), doc_id=out["doc_id"].astype("Int64"))
 
-    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(fill, PLACED)
+    dealt = sizes.drop("text").withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+    placed = dealt.groupBy("shard").applyInPandas(fill, PLACED)
+    if not with_text:
+        return placed.drop("row")
+
+    @F.pandas_udf("array<string>")
+    def parts(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: cut(t, capacity))
+
+    # A document's places are in one row, in the order of its parts, so its text is sent once.
+    places = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "bin_id"))).alias("place"))
+    texts = sizes.select("row", "source", "doc_id", "text").join(places, "row")
+    pieces = texts.select("source", "doc_id", F.explode(F.arrays_zip("place", parts("text").alias("text"))).alias("piece"))
+    return pieces.select("piece.place.bin_id", "source", "doc_id", "piece.place.first_word", "piece.place.n_words", "piece.text")
