@@ -3,8 +3,9 @@
 A text becomes a vector of letter n-gram weights (TF-IDF, length 1). Each
 language has several centroids, found by clustering its training vectors, so a
 language written in different styles needs no common centre. A text gets the
-language of the centroid with the greatest cosine and is rejected when it lies
-far outside the range in which that centroid's own training texts lie.
+language of the centroid with the greatest cosine. It is rejected when it lies
+farther out than nearly all texts of that language lie from centroids learned
+without them, where short texts are allowed the smaller cosines they have.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Dimensions of the hashed n-gram vectors.
 DIMENSIONS = 8192
+#: With fewer distinct n-grams, a text's greatest possible cosine shrinks with their square root.
+ENOUGH = 200
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -40,29 +43,35 @@ class Centroids:
     languages: list[str]
     vectors: np.ndarray
     weights: np.ndarray
-    #: The least cosine accepted for each centroid.
+    #: The least cosine accepted for each centroid, for texts with ``ENOUGH`` n-grams.
     floors: np.ndarray
 
     def nearest(self, text: str) -> tuple[str, float, bool]:
         """(language, cosine, rejected)"""
         if not self.languages:
             return UNKNOWN, 0.0, True
-        cosines = self.vectors @ _normalised(np.log1p(gram_counts(text)) * self.weights)
+        counts = gram_counts(text)
+        cosines = self.vectors @ _normalised(np.log1p(counts) * self.weights)
         best = int(cosines.argmax())
-        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < self.floors[best])
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < self.floors[best] * _reach(counts))
 
 
 def _normalised(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
 
 
-def fit(docs: DataFrame, usable: Column, per_language: int = 300, clusters: int = 4, slack: float = 0.3,
+def _reach(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.minimum(1, np.count_nonzero(counts, axis=-1) / ENOUGH))
+
+
+def fit(docs: DataFrame, usable: Column, per_language: int = 300, clusters: int = 4, lowest: float = 0.01, slack: float = 0.6,
         id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Centroids:
     """Centroids learned from ``docs`` where ``usable`` holds and language and text are known.
 
     At most ``per_language`` texts of each language are used, chosen by a hash of
-    their id. ``slack`` scales the least cosine of a centroid's own training
-    texts to the floor below which a text is rejected.
+    their id. A text is rejected below ``slack`` times the ``lowest`` quantile of
+    its language's held-out cosines; ``slack`` leaves room for texts odder
+    than most. A language with one distinct text takes the quantile of all.
     """
     known = docs.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
@@ -80,18 +89,33 @@ def fit(docs: DataFrame, usable: Column, per_language: int = 300, clusters: int
     weights = np.log((1 + len(rows)) / (1 + (vectors > 0).sum(0))).astype(np.float32) + 1
     vectors = _normalised(vectors * weights)
     labels = np.array([lang for lang, _ in rows])
-    names, centres, floors = [], [], []
+    names, centres, held_out = [], [], {}
     for lang in sorted(set(labels)):
         own = vectors[labels == lang]
-        for centre, members in _clustered(own, min(clusters, len(own))):
-            names.append(lang)
-            centres.append(centre)
-            floors.append(slack * float((members @ centre).min()))
-    return Centroids(names, np.array(centres), weights, np.array(floors))
+        found = _clustered(own, clusters)
+        names += [lang] * len(found)
+        centres.append(found)
+        held_out[lang] = _held_out_cosines(own, clusters)
+    every = np.concatenate(list(held_out.values()))
+    floor = {lang: slack * float(np.quantile(c if len(c) else every, lowest)) if len(every) else 0.0 for lang, c in held_out.items()}
+    return Centroids(names, np.concatenate(centres), weights, np.array([floor[lang] for lang in names]))
+
+
+def _held_out_cosines(vectors: np.ndarray, clusters: int) -> np.ndarray:
+    """Each distinct text's cosine with the nearest centroid of the half that it isn't in, as if no text were short.
+
+    Empty for a single text.
+    """
+    vectors = np.unique(vectors, axis=0)
+    if len(vectors) < 2:
+        return np.zeros(0)
+    halves = vectors[::2], vectors[1::2]
+    return np.concatenate([(a @ _clustered(b, clusters).T).max(1) / _reach(a) for a, b in (halves, halves[::-1])])
 
 
-def _clustered(vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Spherical k-means, begun from texts that are far from each other: (centre, members)."""
+def _clustered(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Centres of at most ``k`` clusters by spherical k-means, begun from texts that are far from each other."""
+    k = min(k, len(vectors))
     centres = vectors[:1]
     while len(centres) < k:
         centres = np.vstack([centres, vectors[(vectors @ centres.T).max(1).argmin()]])
@@ -99,7 +123,7 @@ def _clustered(vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray
         own = (vectors @ centres.T).argmax(1)
         centres = np.array([_normalised(vectors[own == c].sum(0)) if (own == c).any() else centres[c] for c in range(k)])
     own = (vectors @ centres.T).argmax(1)
-    return [(centres[c], vectors[own == c]) for c in range(k) if (own == c).any()]
+    return centres[np.unique(own)]
 
 
 def identify(docs: DataFrame, centroids: Centroids, text_col: str = "text") -> DataFrame:
