@@ -26,6 +26,16 @@ def test_likeness_estimates_similarity(spark):
     assert sum(e * e for e in errors) / len(errors) < 1.5 * 0.25 / 64
 
 
+def test_long_unrelated_texts_are_not_alike(spark):
+    rng = random.Random(6)
+    words = lambda letter: [letter + str(rng.randrange(5_000)) for _ in range(100_000)]
+    a, b, c = words("a"), words("b"), words("c")
+    rows = [(" ".join(a), " ".join(b)), (" ".join(a), " ".join(a[:60_000] + c[:40_000]))]
+    df = spark.createDataFrame(rows, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("like"))
+    unrelated, edited = (r["like"] for r in df.collect())
+    assert unrelated <= 1 / 64 and abs(edited - exact(*rows[1])) < 0.2
+
+
 def test_equal_and_empty_texts(spark):
     rows = spark.createDataFrame([("a b a b",), ("a b a b",), ("",), (None,), (" ",), ("a",)], "t string").select(fingerprint(F.col("t")).alias("f")).collect()
     f = [r["f"] for r in rows]

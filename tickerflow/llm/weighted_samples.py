@@ -4,12 +4,21 @@ A text is a bag of neighbouring word pairs with their counts. Each of ``SAMPLES`
 samples draws one (pair, level) so that two texts draw the same with a
 probability equal to their generalised Jaccard similarity, the sum of the lesser
 counts over the sum of the greater ones. The share of equal samples estimates it.
+
+A sample takes the pair with the least c * exp(r * b - r * level - r), where
+level = floor(log(count) / r + b), r and c are gamma(2, 1) and b is uniform. All
+three come from the pair's full 64-bit code. A gamma(2, 1) number split at a uniform
+place gives two independent exponential ones, so they are built from three:
+
+    r * (1 - b) = -log(share),  r * b = second,  c = first + third,  share = first / c
+
+Of a pair that occurs once the value is then ``first`` alone, and comparing the
+hashes that it is made from is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,18 +29,44 @@ from tickerflow.llm.text import WordCodes, mixed, split_words
 
 #: Samples of a fingerprint, and the hexadecimal digits that each takes.
 SAMPLES, DIGITS = 64, 4
-#: Pairs are hashed to 2 ** CELL_BITS cells, each with random numbers of its own.
-CELL_BITS = 15
+#: Pairs whose numbers are drawn at a time.
+BATCH = 2048
+#: For each kind of number and each sample, two odd multipliers.
+_SEEDS = np.random.default_rng(20240611).integers(0, 2**31, (3, 2, SAMPLES), np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _hashes(codes: np.ndarray, kind: int) -> np.ndarray:
+    """A 32-bit hash of each code for each sample."""
+    low, high = codes.astype(np.uint32)[:, None], (codes >> np.uint64(32)).astype(np.uint32)[:, None]
+    x = low * _SEEDS[kind, 0]
+    x ^= high * _SEEDS[kind, 1]
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x2C1B3C6D)
+    x ^= x >> np.uint32(16)
+    return x
+
+
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponential numbers that grow with the hashes."""
+    return -np.log1p(-(hashes + 0.5) / 2.0**32)
+
+
+def _least_single(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per sample, the least value of pairs that occur once, and its code."""
+    hashes = _hashes(codes, 0)
+    at = hashes.argmin(0)
+    return _exponential(hashes[at, np.arange(SAMPLES)]), codes[at]
 
 
-@lru_cache(1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per cell and sample: gamma(2, 1) step r, log of gamma(2, 1) c, uniform offset b, and the value at count 1."""
-    random, shape = np.random.default_rng(20240611), (2**CELL_BITS, SAMPLES)
-    r = random.standard_gamma(2, shape, np.float32)
-    log_c = np.log(random.standard_gamma(2, shape, np.float32))
-    b = random.random(shape, np.float32)
-    return r, log_c, b, log_c + r * b - r
+def _least_repeated(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per sample, the least value of pairs with these counts, its code and its level."""
+    first, second, third = (_exponential(_hashes(codes, kind)) for kind in range(3))
+    c = first + third
+    r = second - np.log(first / c)
+    level = np.floor(np.log(counts)[:, None] / r + second / r)
+    value = np.where(level == 0, first, first * np.exp(-r * level))
+    at, sample = value.argmin(0), np.arange(SAMPLES)
+    return value[at, sample], codes[at], level[at, sample].astype(np.int64).astype(np.uint64)
 
 
 class Sampler:
@@ -46,19 +81,15 @@ class Sampler:
         if not len(words):
             return "0" * (SAMPLES * DIGITS)
         before = np.insert(words[:-1], 0, np.uint64(0))
-        cells, counts = np.unique(mixed(before * np.uint64(0x9E3779B97F4A7C15) + words) >> np.uint64(64 - CELL_BITS), return_counts=True)
-        cells = cells.astype(np.int64)
-        r, log_c, b, at_one = _draws()
-        value = at_one[cells]
-        level = np.zeros(value.shape, np.int64)
-        if len(many := np.flatnonzero(counts > 1)):
-            c = cells[many]
-            steps = np.floor(np.log(counts[many, None].astype(np.float32)) / r[c] + b[c])
-            value[many] = log_c[c] - r[c] * (steps - b[c]) - r[c]
-            level[many] = steps.astype(np.int64)
-        least = value.argmin(0)
-        drawn = cells[least] * 65_537 + level[least, np.arange(SAMPLES)] + 1
-        return (mixed(drawn.astype(np.uint64)) >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
+        codes, counts = np.unique(mixed(before * np.uint64(0x9E3779B97F4A7C15) + words), return_counts=True)
+        least, drawn, levels = np.full(SAMPLES, np.inf), np.zeros(SAMPLES, np.uint64), np.zeros(SAMPLES, np.uint64)
+        once, many = codes[counts == 1], np.flatnonzero(counts > 1)
+        found = [(*_least_single(once[i : i + BATCH]), np.uint64(0)) for i in range(0, len(once), BATCH)]
+        found += [_least_repeated(codes[part], counts[part]) for i in range(0, len(many), BATCH) for part in [many[i : i + BATCH]]]
+        for value, code, level in found:
+            less = value < least
+            least, drawn, levels = np.where(less, value, least), np.where(less, code, drawn), np.where(less, level, levels)
+        return (mixed(drawn + levels * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
 
 
 def fingerprint(text: Column) -> Column:
