@@ -12,14 +12,16 @@ def brute_force(rows, words, percent):
     for _, text in rows:
         w = (text or "").encode().lower().split()
         sets.append({tuple(w[i : i + words]) for i in range(len(w) - words + 1)} or ({tuple(w)} if w else set()))
-    root = list(range(len(rows)))
+    root, links = list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                links[i] += 1
+                links[j] += 1
                 a, b = root[i], root[j]
                 root = [b if r == a else r for r in root]
     ids = [min(rows[j][0] for j in range(len(rows)) if root[j] == root[i]) for i in range(len(rows))]
-    return sorted((rows[i][0], len(sets[i]), ids[i]) for i in range(len(rows)))
+    return sorted((rows[i][0], len(sets[i]), ids[i], links[i]) for i in range(len(rows)))
 
 
 def made_up_texts(seed, n=160):
@@ -45,11 +47,19 @@ def test_groups_equal_brute_force(spark, words, percent, block):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, words, percent)
 
 
+@pytest.mark.parametrize("block", [2_000_000, 20_000])
+def test_every_link_of_a_large_group_counts(spark, block):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words[:i] + ["new"] + words[i + 1 :])) for i in range(200)] + [(200 + i, " ".join(words)) for i in range(100)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), JaccardRule(block=block)).collect()
+    assert {(r["component_id"], r["n_links"]) for r in got} == {(0, 299)} and len(got) == 300
+
+
 def test_repeated_and_null_ids(spark):
     text = "one two three four five six"
     docs = spark.createDataFrame([(None, text), (7, text), (7, "other words here"), (None, "alone")], "doc_id long, text string")
     got = sorted(map(tuple, near_copies(docs).collect()), key=str)
-    assert got == sorted([(None, 2, 7), (7, 2, 7), (7, 1, 7), (None, 1, None)], key=str)
+    assert got == sorted([(None, 2, 7, 1), (7, 2, 7, 1), (7, 1, 7, 0), (None, 1, None, 0)], key=str)
 
 
 def test_empty_table(spark):

@@ -1,7 +1,8 @@
 """Similarity join of documents on their sets of word n-grams.
 
 Two documents link when the Jaccard similarity of their sets reaches a
-threshold. The join never builds all pairs of a group:
+threshold. The join counts the links of each document without writing out the
+pairs of a group:
 
 1. Every text becomes a set of 64-bit n-gram codes; equal sets share a key, so
    exact copies count once from here on.
@@ -14,7 +15,8 @@ threshold. The join never builds all pairs of a group:
 3. Sets that share prefix n-grams, directly or through others, form a family.
    Only families are read in full, in blocks of bounded size. Inside a block,
    length, positional and suffix filters discard candidates and each remaining
-   pair is verified once, unless earlier links already join its two sides.
+   pair is verified once. A block returns one row for each set that links: its
+   number of links and a set that they lead to.
 4. Connected components of the links are the groups of near copies.
 """
 
@@ -35,6 +37,8 @@ from tickerflow.session import Workspace
 
 #: Classes of n-gram codes whose counts the suffix filter compares.
 CLASSES = 16
+#: Sets whose overlaps in common n-grams are computed in one matrix product.
+ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -68,10 +72,11 @@ def _set_key(grams: np.ndarray) -> int:
 
 
 def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the least id that links reach from the document, itself
-    included. A text with fewer words than an n-gram counts as one n-gram. Null
+    included. ``n_links`` is the number of other documents that the document itself
+    links with, exact copies among them. A text with fewer words than an n-gram counts as one n-gram. Null
     and empty texts have an empty set and link with nothing. Rows with a
     repeated or null id are documents of their own; a group whose ids are all
     null has a null component. Other columns are ignored.
@@ -80,11 +85,15 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     base = work.keep(docs.mapInPandas(_sets(rule), "doc_id long, n_shingles long, set_key long, spare int, counted array<long>, rest array<long>"), "sets")
     families = _families(base, work)
-    labels = connected_components(_links(docs, base, families, rule, work)).select(F.col("node").alias("set_key"), F.col("label"))
-    grouped = work.keep(base.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")), "grouped")
+    links = _links(docs, base, families, rule, work)
+    labels = connected_components(links.where("a <> b").select("a", "b")).select(F.col("node").alias("set_key"), F.col("label"))
+    copies = base.where("set_key is not null").groupBy("set_key").agg((F.count(F.lit(1)) - 1).alias("n")).where("n > 0")
+    counts = copies.unionByName(links.select(F.col("a").alias("set_key"), "n")).groupBy("set_key").agg(F.sum("n").alias("n_links"))
+    found = base.select("doc_id", "n_shingles", "set_key").join(counts.join(labels, "set_key", "left"), "set_key", "left")
+    grouped = work.keep(found.withColumn("label", F.coalesce("label", "set_key")), "grouped")
     least = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("least"))
-    return grouped.join(least, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return grouped.join(least, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _sets(rule: JaccardRule):
@@ -133,8 +142,11 @@ def _families(sets: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _links(docs: DataFrame, base: DataFrame, families: DataFrame, rule: JaccardRule, work: Workspace) -> DataFrame:
-    """Verified links (``a``, ``b``) between set keys, enough of them to join each group of near copies."""
-    members = base.join(families, "set_key").groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    """For each set ``a`` and each comparison in which it links: ``n`` documents of other sets, and a set ``b`` of its group.
+
+    ``b`` may be the set itself; the other sets of the group then lead to it.
+    """
+    members = base.join(families, "set_key").groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
     members = work.keep(members, "members")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / rule.block).cast("int").alias("blocks"))
     wanted = members.select(F.col("doc_id").alias("wanted")).distinct()
@@ -146,20 +158,21 @@ def _links(docs: DataFrame, base: DataFrame, families: DataFrame, rule: JaccardR
             yield pd.DataFrame({"set_key": np.array([_set_key(s) for s in sets], np.int64), "grams": [s.tobytes() for s in sets]})
 
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi").select("text")
-    full = texts.mapInPandas(full_sets, "set_key long, grams binary").join(members.select("set_key", "family"), "set_key").join(blocks, "family")
+    full = texts.mapInPandas(full_sets, "set_key long, grams binary").join(members.select("set_key", "family", "copies"), "set_key").join(blocks, "family")
     # Each block meets itself and every other block of its family once.
     dealt = full.withColumn("own", F.pmod("set_key", "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "grams")
+    dealt = dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "copies", "grams")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_key").sort_values("set_key", ignore_index=True)
         side = (group["own"] != group["low"]).to_numpy()
         across = bool((group["low"] != group["high"]).iloc[0])
-        pairs = Block([np.frombuffer(g, np.uint64) for g in group["grams"]], rule).links(side if across else None)
-        keys = group["set_key"].to_numpy()
-        return pd.DataFrame({"a": keys[[i for i, _ in pairs]], "b": keys[[j for _, j in pairs]]}, dtype="int64")
+        block = Block([np.frombuffer(g, np.uint64) for g in group["grams"]], rule)
+        root, n = block.links(group["copies"].to_numpy(), side if across else None)
+        keys, linked = group["set_key"].to_numpy(), n > 0
+        return pd.DataFrame({"a": keys[linked], "b": keys[root[linked]], "n": n[linked]}, dtype="int64")
 
-    return work.keep(dealt.groupBy("family", "low", "high").applyInPandas(verify, "a long, b long"), "links")
+    return work.keep(dealt.groupBy("family", "low", "high").applyInPandas(verify, "a long, b long, n long"), "links")
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -185,22 +198,33 @@ class Block:
         by_gram = np.argsort(self.gram, kind="stable")
         self.owner, self.position = owner[by_gram], position[by_gram]
         self.count, self.first = count, np.cumsum(count) - count
-
-    def links(self, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-        """Links that join the sets into their groups; with ``side``, only links between the two sides count."""
-        group, found = np.arange(len(self.n)), []
-        for x in range(1, len(self.n)):
-            others = self.candidates(x)
-            others = others[group[others] != group[x]]
-            if side is not None:
-                others = others[side[others] != side[x]]
-            if not len(others):
-                continue
-            for y in others[self.similar(x, others)]:
-                if group[y] != group[x]:
-                    found.append((x, int(y)))
-                    group[group == group[y]] = group[x]
-        return found
+        # N-grams of an eighth of the sets or more: a column each, since their index entries would be read for nearly every set.
+        self.common = count >= max(8, len(sets) / 8)
+        column = np.cumsum(self.common) - 1
+        self.dense = np.zeros((len(sets), int(self.common.sum())), np.float32)
+        held = self.common[gram]
+        self.dense[owner[held], column[gram[held]]] = 1
+
+    def links(self, copies: np.ndarray, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For each set, one set of the group that links join it to, and the ``copies`` of all sets that it links with.
+
+        With ``side``, only links between the two sides count.
+        """
+        group, n = np.arange(len(self.n)), np.zeros(len(self.n), np.int64)
+        for start in range(0, len(self.n), ROWS):
+            shared = self.dense[start : start + ROWS] @ self.dense[: start + ROWS].T
+            for x in range(start, min(start + ROWS, len(self.n))):
+                others = self.candidates(x)
+                if side is not None:
+                    others = others[side[others] != side[x]]
+                if not len(others):
+                    continue
+                others = others[self.similar(x, others, shared[x - start])]
+                n[x] += copies[others].sum()
+                n[others] += copies[x]
+                while len(others := others[group[others] != group[x]]):
+                    group[group == group[others[0]]] = group[x]
+        return group, n
 
     def _postings(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index entries of these n-grams, and for each entry the place of its n-gram in ``grams``."""
@@ -227,8 +251,9 @@ class Block:
         # Sets with o common n-grams differ in n[x] + n[y] - 2 * o; class counts differ in no more.
         return y[np.abs(self.classes[x] - self.classes[y]).sum(1) <= n[x] + n[y] - 2 * needed]
 
-    def similar(self, x: int, others: np.ndarray) -> np.ndarray:
-        """Whether each of ``others`` reaches the threshold with ``x``, by exact overlap."""
-        entry, _ = self._postings(self.gram[self.begins[x] : self.begins[x] + self.n[x]])
-        overlap = np.bincount(self.owner[entry], minlength=len(self.n))[others]
+    def similar(self, x: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Whether each of ``others`` reaches the threshold with ``x``, by exact overlap; ``shared`` counts the common n-grams in it."""
+        grams = self.gram[self.begins[x] : self.begins[x] + self.n[x]]
+        entry, _ = self._postings(grams[~self.common[grams]])
+        overlap = np.bincount(self.owner[entry], minlength=len(self.n))[others] + shared[others].astype(np.int64)
         return 100 * overlap >= self.rule.percent * (self.n[x] + self.n[others] - overlap)
