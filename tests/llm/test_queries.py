@@ -17,7 +17,7 @@ def test_personal_items_counts_and_digests(spark, odd):
         assert r["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
-@pytest.mark.parametrize("job", ["near_copy_groups", "repeated_passages", "document_languages", "token_ids"])
+@pytest.mark.parametrize("job", ["near_copy_groups", "repeated_passages", "document_languages", "token_ids", "simhash_groups"])
 def test_one_row_per_document(spark, odd, job):
     ids = [r["doc_id"] for r in getattr(queries, job)(spark, odd).select("doc_id").collect()]
     assert sorted(ids) == sorted(r["doc_id"] for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id").collect())

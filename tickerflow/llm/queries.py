@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import jaccard_join, language, neighbours, packing, pair_merges, personal_data, quality_rules, recompression, toxicity
+from tickerflow.llm import jaccard_join, language, neighbours, packing, pair_merges, personal_data, quality_rules, recompression, toxicity, word_simhash
 from tickerflow.session import Workspace
 from tickerflow.sources.tables import read_raw
 
@@ -87,3 +87,9 @@ def personal_items(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.array_remove(kinds, k)).cast("long") for k in personal_data.BASE_KINDS]
     counts = [(F.size(kinds) - n).alias(f"n_{k}") for k, n in zip(personal_data.BASE_KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(named(base).cast("binary"), 256).alias("base_sha256"), named(F.col("personal")).alias("spans"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint, as 16 hexadecimal digits, and its group of near duplicates."""
+    found = word_simhash.near_duplicates(read_raw(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")

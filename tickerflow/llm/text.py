@@ -9,13 +9,14 @@ import xxhash
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def split_words(text: str | None) -> list[bytes]:
+def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """Runs of characters other than space and the five ASCII controls tab to carriage return, as UTF-8.
 
     ``bytes.split`` splits at exactly these; ``str.split`` knows more kinds of
-    white space. ``bytes.lower`` changes A-Z only.
+    white space. ``lower`` lower-cases A-Z only.
     """
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+    coded = text.encode("utf-8", "surrogatepass") if text else b""
+    return (coded.lower() if lower else coded).split()
 
 
 class WordCodes(dict):
