@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a table; ``run`` writes it
 to the shared folder and hands it to the next. All but the last return the
-columns of ``documents``. Rows with a null id pass through the stages like others;
-rows that share an id count as one document where copies are removed.
+columns of ``documents``. Rows with a null or repeated id pass through the stages
+like others; rows that are equal in all columns are copies of one document.
 """
 
 from __future__ import annotations
@@ -22,9 +22,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, similarity 0.8."""
-    groups = jaccard_join.near_copies(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the least id: five-word shingles, similarity 0.8."""
+    # Ids can be null or shared, so a hash of the whole row stands for it.
+    keyed = docs.select(F.xxhash64(*docs.columns).alias("key"), F.struct(*docs.columns).alias("row"))
+    groups = jaccard_join.near_copies(keyed.select("key", "row.text"), id_col="key")
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    members = keyed.select("key", "row.doc_id").distinct().join(groups, "key")
+    least = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("least"))
+    return keyed.join(least.select("least.key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
