@@ -38,3 +38,10 @@ def test_odd_texts_and_columns(spark):
     assert got[3]["rejected"] and got[5]["score"] == 0 and 0 < got[6]["score"] <= 1
     assert identify(docs.limit(0), fit(docs, F.lit(False))).count() == 0
     assert {r["lang_pred"] for r in identify(docs, fit(docs, F.lit(False))).collect()} == {"und"}
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, "plain words of one language", "en") for i in range(3)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([("½ ²", 1), ("Ⅷ 7_", 2), ("½ words", 3)], "text string, _found int")
+    rows = identify(odd, fit(docs, F.lit(True))).collect()
+    assert [(r["lang_pred"], r["_found"]) for r in rows] == [("und", 1), ("und", 2), ("en", 3)]

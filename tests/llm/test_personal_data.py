@@ -43,3 +43,11 @@ def test_added_kinds_and_masking(spark):
     texts = ["see ftp://joe:pw1@host.example/x now", "IBAN: GB82 WEST 1234 5698 7654 32.", 'token = "04dbebab91ab85687d33eeaaf9ac"', "token of thanks", "mail a@b.example, ok"]
     rows = find_personal_data(spark.createDataFrame([(t, "x") for t in texts], "text string, masked string")).collect()
     assert [r["masked"] for r in rows] == ["see [URL_LOGIN]/x now", "IBAN: [IBAN].", 'token = "[SECRET]"', "token of thanks", "mail [EMAIL], ok"]
+
+
+def test_numbers_with_thousands_of_zeros(spark):
+    long = "1." + "0" * 5000 + "7.2.3 and 1.2.3." + "0" * 5000
+    docs = spark.createDataFrame([(long, "x")], "text string, _found string")
+    found = find_personal_data(docs).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in found["personal"] if s["kind"] == "ip"] == [("ip", 0, 5007), ("ip", 5012, len(long))]
+    assert found["_found"] == "x" and find_personal_data(docs.where("false")).collect() == []

@@ -10,7 +10,6 @@ without them, where short texts are allowed the smaller cosines they have.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,13 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.llm.text import beside
+
 #: Dimensions of the hashed n-gram vectors.
 DIMENSIONS = 8192
 #: With fewer distinct n-grams, a text's greatest possible cosine shrinks with their square root.
 ENOUGH = 200
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 _SPACES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -136,8 +136,7 @@ def identify(docs: DataFrame, centroids: Centroids, text_col: str = "text") -> D
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def run(texts: pd.Series) -> pd.DataFrame:
-        found = [model.value.nearest(t) if t and _LETTER.search(t) else (UNKNOWN, 0.0, True) for t in texts]
+        found = [model.value.nearest(t) if t and any(map(str.isalpha, t)) else (UNKNOWN, 0.0, True) for t in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
-    plain = docs.drop("lang_pred", "score", "rejected")
-    return plain.withColumn("_found", run(F.col(text_col))).select("*", "_found.*").drop("_found")
+    return beside(docs, run(F.col(text_col)), "lang_pred", "score", "rejected")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.text import mixed, split_words
+from tickerflow.llm.text import beside, mixed, split_words
 
 #: Periods up to this are found by direct comparison; the first scale is twice as wide.
 SHORTEST = 8
@@ -48,8 +48,7 @@ def find_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
             found = [row for words in _chunks(texts) for row in _search(words)]
             yield pd.DataFrame(found, columns=["runs", "collapsed"])
 
-    kept = [c for c in docs.columns if c.lower() not in ("runs", "collapsed")]
-    return docs.select(*[F.col(f"`{c}`") for c in kept], search(F.col(text_col)).alias("found")).select(*[F.col(f"`{c}`") for c in kept], F.col("found.runs"), F.col("found.collapsed"))
+    return beside(docs, search(F.col(text_col)), "runs", "collapsed")
 
 
 def _chunks(texts: pd.Series) -> Iterator[list[list[bytes]]]:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.llm.text import beside
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["email", "ip", "card", "phone", "url_login", "iban", "secret"]
 #: The first four are counted; their spans don't depend on the others.
@@ -76,7 +78,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
             if at and "0" <= text[at - 1] <= "9":
                 continue
             if at >= done["ip"] and (m := _IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")))
             if at >= done["card"] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 take("card", at, m.end(), 14 <= len(digits) <= 19 and luhn(digits))
@@ -130,5 +132,4 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 "masked": [masked(t, f) if f else t for t, f in zip(texts, found)],
             })
 
-    found = docs.drop("personal", "masked").withColumn("_found", search(F.col(text_col)))
-    return found.select("*", "_found.*").drop("_found")
+    return beside(docs, search(F.col(text_col)), "personal", "masked")

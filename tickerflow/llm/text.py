@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Odd multipliers that mix the codes of neighbouring words.
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def beside(docs: DataFrame, found: Column, *names: str) -> DataFrame:
+    """``docs`` with the fields of the struct ``found``, called ``names``, in place of any columns with these names.
+
+    The other columns travel in a struct of their own, so none can clash with a helper column.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
+    return docs.select(F.struct(*kept).alias("row"), found.alias("found")).select("row.*", *[f"found.{n}" for n in names])
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """Runs of characters other than space and the five ASCII controls tab to carriage return, as UTF-8.
 
