@@ -11,6 +11,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import pandas as pd
 import regex
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NO_PAIR = 1 << 62
+#: Longer pieces are not remembered; a text without spaces can be one piece.
+SHORT = 64
 
 
 class RankTree:
@@ -74,7 +77,10 @@ class PairMerges:
         # Ids of single bytes inside a word and at its end.
         self.inner = [self.vocabulary[c] for c in _printable_bytes()]
         self.final = [self.vocabulary[c + self.suffix] for c in _printable_bytes()]
-        self.merged = lru_cache(600_000)(self._merge)
+        self.remembered = lru_cache(600_000)(self._merge)
+
+    def merged(self, word: str) -> tuple[int, ...]:
+        return self.remembered(word) if len(word) <= SHORT else self._merge(word)
 
     def _merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word, from its bytes upwards."""
@@ -131,18 +137,25 @@ def _printable_bytes() -> list[str]:
 
 
 class _Pieces(dict):
-    """Ids and decoded text of pieces between ASCII white space, which no word crosses."""
+    """Ids and decoded text of pieces between ASCII white space, which no word crosses.
+
+    Short ones are remembered, up to ``limit`` bytes of memory in all.
+    """
 
-    def __init__(self, coder: PairMerges, limit: int = 800_000):
+    def __init__(self, coder: PairMerges, limit: int = 400_000_000):
         super().__init__()
-        self.coder, self.limit = coder, limit
+        self.coder, self.limit, self.size = coder, limit, 0
         self.packed = {i: i.to_bytes(4, "little") for i in coder.tokens}
 
     def __missing__(self, piece: bytes) -> tuple[bytes, str]:
-        if len(self) >= self.limit:
-            self.clear()
         ids = self.coder.encode(piece.decode("utf-8", "surrogatepass"))
-        found = self[piece] = b"".join([self.packed[i] for i in ids]), self.coder.decode(ids)
+        found = b"".join([self.packed[i] for i in ids]), self.coder.decode(ids)
+        if len(piece) <= SHORT:
+            self.size += sum(map(getsizeof, (piece, found, *found))) + 100
+            if self.size > self.limit:
+                self.clear()
+                self.size = 0
+            self[piece] = found
         return found
 
 
