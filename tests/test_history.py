@@ -91,3 +91,11 @@ def test_price_analytics(spark):
     assert abs(dd["BBB"].max_drawdown - (1 - 21 / 22)) < 1e-12 and str(dd["BBB"].peak_date) == "2026-07-06"
     sanity = {r.rule: (r.violations, r.symbols) for r in jobs.bar_sanity_violations(spark, base).collect()}
     assert sanity["null_close"] == (2, 1) and sanity["duplicate_day"] == (2, 1) and sanity["negative_volume"] == (0, 0)
+
+
+def test_a_landing_with_several_times_is_one_landing(spark):
+    listing = {"listing_pages": [(1, ts("2026-07-01 10:00:00"), 1, 100, 200, listing_body([listing_row("A")]))]}
+    rows = [bar(1, "2026-07-05 10:00:00", "A", "max", day, 1.0) for day in ("2026-07-01", "2026-07-02")]
+    base = write_landed(spark, listing | {"price_bars": [*rows, bar(1, "2026-07-05 11:00:00", "A", "5d", "2026-07-02", 9.0)]})
+    for job in (jobs.consolidated_history, loads.history_incremental_resume, loads.history_symbol_files):
+        assert [(r.period, r.close) for r in job(spark, base).collect()] == [("max", 1.0)] * 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.dates import bar_instant_of, trade_date_of
+from tickerflow.functions.dates import bar_instant_of, trade_date_of, utc_date_of_instant
 from tickerflow.schema import BAR_VALUE_COLUMNS, HISTORY_COLUMNS, PERIOD_ORDER, PRICE_BARS_COLUMNS
 
 
@@ -23,17 +23,12 @@ def period_priority(period: Column) -> Column:
 
 
 def landing_choices(bars: DataFrame) -> DataFrame:
-    """One row per landing: symbol, fetched_at and the first non-empty period.
+    """One row per landing, that is per symbol and fetch_id: its greatest fetched_at and its first non-empty period.
 
-    A grouped min over the landing; the result has one row per landing, far
-    smaller than the bars.
+    A grouped minimum over the landing; the result is far smaller than the bars.
     """
-    return (
-        bars.select("fetch_id", "symbol", "fetched_at", period_priority(F.col("period")).alias("_prio"))
-        .where(F.col("_prio").isNotNull())
-        .groupBy("fetch_id", "symbol", "fetched_at")
-        .agg(F.min("_prio").alias("_prio"))
-    )
+    found = bars.groupBy("symbol", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"), F.min(period_priority(F.col("period"))).alias("_prio"))
+    return found.where(F.col("_prio").isNotNull())
 
 
 def _chosen_period(choices: DataFrame) -> DataFrame:
@@ -88,9 +83,20 @@ def consolidate(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
     Repeated days are kept as landed. ``trade_date`` comes from the date text.
     """
-    chosen = latest_landings(bars, universe).select("symbol", "fetch_id", "period")
-    kept = bars.join(chosen, ["symbol", "fetch_id", "period"], "left_semi")
-    return kept.withColumn("trade_date", trade_date_of(F.col("date"))).select(*HISTORY_COLUMNS)
+    return landing_rows(bars, latest_landings(bars, universe)).select(*HISTORY_COLUMNS)
+
+
+def landing_rows(bars: DataFrame, landings: DataFrame) -> DataFrame:
+    """The bars of each of ``landings`` (symbol, fetch_id, period), with their trade date and ``landed_at``, the landing's time."""
+    chosen = landings.select("symbol", "fetch_id", "period", F.col("fetched_at").alias("landed_at"))
+    return bars.join(chosen, ["symbol", "fetch_id", "period"]).withColumn("trade_date", trade_date_of(F.col("date")))
+
+
+def newest_by_month(bars: DataFrame) -> DataFrame:
+    """For each symbol and month of landing (``landed_month``, in UTC), the newest landing and its period."""
+    month = F.date_format(utc_date_of_instant(F.col("fetched_at")), "yyyy-MM").alias("landed_month")
+    packed = F.max(F.struct("fetched_at", "fetch_id", "_prio")).alias("_m")
+    return _chosen_period(landing_choices(bars).groupBy(month, "symbol").agg(packed).select("landed_month", "symbol", "_m.*"))
 
 
 def _best_bar(cols_first: list[Column]) -> Column:
@@ -139,6 +145,13 @@ def newest_day_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def newest_of(days: DataFrame) -> DataFrame:
+    """Of each symbol and day the bar that was fetched last."""
+    others = [c for c in days.columns if c not in ("symbol", "trade_date")]
+    newest = F.max(F.struct("fetched_at", "fetch_id", F.struct(*others).alias("bar"))).alias("newest")
+    return days.groupBy("symbol", "trade_date").agg(newest).select("symbol", "trade_date", "newest.bar.*").select(*days.columns)
+
+
 def revisions(bars: DataFrame) -> DataFrame:
     """Days whose close a later landing of the same symbol changed.
 
@@ -216,7 +229,5 @@ def last_day_bars(bars: DataFrame) -> DataFrame:
 
 def newest_landing_bars(bars: DataFrame) -> DataFrame:
     """Of every symbol, listed or not, the rows of its newest landing's first non-empty period."""
-    landings = bars.groupBy("symbol", "fetch_id").agg(F.max("fetched_at").alias("at"), F.min(period_priority(F.col("period"))).alias("_prio"))
-    newest = landings.where("_prio is not null").groupBy("symbol").agg(F.max(F.struct("at", "fetch_id", "_prio")).alias("_n"))
-    chosen = _chosen_period(newest.select("symbol", "_n.fetch_id", "_n._prio"))
+    chosen = latest_landings(bars).select("symbol", "fetch_id", "period")
     return bars.join(chosen, ["symbol", "fetch_id", "period"], "left_semi").select(*PRICE_BARS_COLUMNS)

@@ -275,3 +275,24 @@ def beta_recompute(returns: DataFrame, latest_profiles: DataFrame, window_days:
     beta = F.when((F.col("days") >= min_days) & (F.col("_var") > 0), F.col("_cov") / F.col("_var"))
     vendor = latest_profiles.select("symbol", F.col("beta").alias("vendor_beta"))
     return g.select("symbol", "days", beta.alias("beta")).join(vendor, "symbol", "left")
+
+
+#: Days back from a symbol's latest day, by the name of the return over them.
+SPANS = {"ret_7d": 7, "ret_30d": 30, "ret_91d": 91, "ret_365d": 365}
+
+
+def performance(days: DataFrame) -> DataFrame:
+    """Each symbol's return up to its latest day over a week, a month, a quarter, a year and the year to date.
+
+    A return is measured from the last close on or before the day that many days ago,
+    or from the last close of the year before; it is null without one. Days without a
+    positive, finite close don't count. ``days`` has one bar per symbol and day.
+    """
+    days = days.where((F.col("close") > 0) & (F.col("close") < float("inf"))).select("symbol", "trade_date", "close")
+    as_of = F.max("trade_date").over(Window.partitionBy("symbol"))
+    starts = {name: F.date_sub("as_of", n) for name, n in SPANS.items()} | {"ret_ytd": F.date_sub(F.trunc("as_of", "year"), 1)}
+    last = lambda until: F.max(F.when(F.col("trade_date") <= until, F.struct("trade_date", "close")))["close"]
+    found = days.withColumn("as_of", as_of).groupBy("symbol").agg(
+        F.max("as_of").alias("as_of"), last(F.col("as_of")).alias("close"), *[last(start).alias(name) for name, start in starts.items()]
+    )
+    return found.select("symbol", "as_of", "close", *[(F.col("close") / F.col(name) - 1).alias(name) for name in starts])

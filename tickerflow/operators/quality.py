@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickerflow.sources.profiles import body_size
@@ -14,24 +16,50 @@ SYMBOL_MAX = 10
 LONG_TEXT_MAX = {"name": 255, "website": 255, "country": 100, "industry": 100, "sector": 100}
 
 
+def kpi_rules() -> dict[str, Column]:
+    """What a single KPI row must not be, by rule."""
+    too_long = [F.coalesce(F.char_length(c), F.lit(0)) > n for c, n in LONG_TEXT_MAX.items()]
+    return {
+        "kpi_null_symbol": F.col("symbol").isNull(),
+        "kpi_symbol_too_long": F.char_length("symbol") > SYMBOL_MAX,
+        "kpi_text_too_long": reduce(Column.__or__, too_long),
+    }
+
+
+def history_rules() -> dict[str, Column]:
+    """What a single history row must not be, by rule."""
+    return {"history_null_symbol": F.col("symbol").isNull(), "history_symbol_too_long": F.char_length("symbol") > SYMBOL_MAX}
+
+
+def watched_kpis(kpis: DataFrame) -> tuple[DataFrame, Observation]:
+    """The KPI rows, and the breaches of their rules that whatever reads them will have counted.
+
+    The second row of a symbol stands for the symbol that occurs more than once.
+    """
+    turn = F.row_number().over(Window.partitionBy("symbol").orderBy("symbol"))
+    rules = kpi_rules() | {"kpi_duplicate_symbol": (F.col("turn") == 2) & F.col("symbol").isNotNull()}
+    rows, seen = _watched(kpis.withColumn("turn", turn), rules)
+    return rows.drop("turn"), seen
+
+
+def watched_history(history: DataFrame) -> tuple[DataFrame, Observation]:
+    """The history rows, and the breaches of their rules that whatever reads them will have counted."""
+    return _watched(history, history_rules())
+
+
+def _watched(rows: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, *[F.count_if(broken).alias(rule) for rule, broken in rules.items()]), seen
+
+
 def constraint_violations(kpis: DataFrame, history: DataFrame) -> DataFrame:
     """Breaches of the declared rules of the KPI and history tables, one row per rule."""
-    too_long = F.lit(False)
-    for c, n in LONG_TEXT_MAX.items():
-        too_long = too_long | (F.coalesce(F.char_length(c), F.lit(0)) > n)
-    k = kpis.agg(
-        F.count_if(F.col("symbol").isNull()).alias("kpi_null_symbol"),
-        F.count_if(F.char_length("symbol") > SYMBOL_MAX).alias("kpi_symbol_too_long"),
-        F.count_if(too_long).alias("kpi_text_too_long"),
-    )
+    k = kpis.agg(*[F.count_if(broken).alias(rule) for rule, broken in kpi_rules().items()])
     dup = (
         kpis.where(F.col("symbol").isNotNull()).groupBy("symbol").count().where(F.col("count") > 1)
         .agg(F.count(F.lit(1)).alias("kpi_duplicate_symbol"))
     )
-    h = history.agg(
-        F.count_if(F.col("symbol").isNull()).alias("history_null_symbol"),
-        F.count_if(F.char_length("symbol") > SYMBOL_MAX).alias("history_symbol_too_long"),
-    )
+    h = history.agg(*[F.count_if(broken).alias(rule) for rule, broken in history_rules().items()])
     # Each side is a single-row aggregate, turned into one row per rule.
     def long(agg: DataFrame, rules: list[str]) -> DataFrame:
         stack = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("violations")) for r in rules])

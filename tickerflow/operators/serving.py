@@ -6,7 +6,7 @@ compared as a value: it is never pasted into query text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import normalize_symbol, normalize_symbol_value
@@ -34,12 +34,39 @@ def latest_close(history: DataFrame, symbol: str | None) -> DataFrame:
     return latest_close_all(history.where(_matches(symbol)))
 
 
+def requested_symbols(searches: DataFrame) -> DataFrame:
+    """Every symbol typed into the page, once."""
+    # A plain comparison tells the optimizer that few symbols are left, so it lets them choose partitions.
+    typed = searches.where(F.col("raw_input") != "")
+    return typed.select(normalize_symbol(F.col("raw_input")).alias("symbol")).where("symbol is not null").distinct()
+
+
+#: One symbol's row of the KPI table beside its price history, from the warehouse tables.
+PRICE_CHART = """
+    SELECT r.symbol, k.name, k.sector, h.trade_date, h.date, h.close
+    FROM {requested} r
+    JOIN IDENTIFIER(:history) h ON h.symbol_key = r.symbol
+    LEFT JOIN IDENTIFIER(:kpis) k ON k.symbol = r.symbol
+"""
+
+
+def price_charts(requested: DataFrame, kpis: str, history: str) -> DataFrame:
+    """The price chart of each of the ``requested`` symbols, from the tables named ``kpis`` and ``history``.
+
+    History is partitioned by symbol, so only the partitions of requested symbols are read.
+    """
+    return requested.sparkSession.sql(PRICE_CHART, args={"kpis": kpis, "history": history}, requested=requested)
+
+
+def price_chart(spark: SparkSession, typed: str | None, kpis: str, history: str) -> DataFrame:
+    """The price chart of one typed symbol. The text is a parameter of the query, never a part of it."""
+    one = spark.sql("SELECT :symbol AS symbol", args={"symbol": normalize_symbol_value(typed)})
+    return price_charts(one, kpis, history)
+
+
 def symbol_overview(searches: DataFrame, latest: DataFrame, kpis: DataFrame) -> DataFrame:
     """Every searched symbol with its rounded latest price beside its KPIs."""
-    requested = searches.select(normalize_symbol(F.col("raw_input")).alias("symbol")).where(
-        F.col("symbol").isNotNull()
-    ).distinct()
-    j = requested.join(latest.select("symbol", "price"), "symbol", "left").join(kpis, "symbol", "left")
+    j = requested_symbols(searches).join(latest.select("symbol", "price"), "symbol", "left").join(kpis, "symbol", "left")
     return j.select("symbol", "price", *KPI_NAMES[1:])
 
 

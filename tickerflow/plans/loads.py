@@ -10,14 +10,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow.operators import fundamentals, history, listing, news
 from tickerflow.plans.market import Market
-from tickerflow.schema import HISTORY_COLUMNS, HISTORY_STRUCT, PRICE_BARS_COLUMNS
+from tickerflow.schema import BARS_STRUCT, HISTORY_COLUMNS, HISTORY_STRUCT, PRICE_BARS_COLUMNS
 from tickerflow.session import run_dir
 from tickerflow.sinks import tables, versioned
 from tickerflow.sources import listings as listing_source
 from tickerflow.sources import replies
+from tickerflow.sources.batches import combine_batches
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -156,51 +158,32 @@ def refresh_counts(spark: SparkSession, out: str) -> DataFrame:
     return result
 
 
-def history_incremental_resume(spark: SparkSession, base: str, out: str | None = None, batch_unit: str = "month",
-                               max_batches: int | None = None) -> DataFrame:
-    """Maintain the consolidated history from bar landings in batches of increasing fetched_at.
+def history_incremental_resume(spark: SparkSession, base: str, out: str | None = None, max_batches: int | None = None) -> DataFrame:
+    """Maintain the consolidated history from bar landings in monthly batches of increasing fetched_at.
 
-    Each batch appends two things: the bars of every symbol's newest landing in
-    it, and the list of all landings it applied. One commit makes both count, so
-    a batch is applied whole or not at all, and the next run takes exactly the
-    landings on no committed list, however old they are. Readers join the bars
-    with each symbol's newest landing; nothing written before is copied.
-    ``max_batches`` stops early, as a stop between batches would.
+    The table is partitioned by the month of landing. A partition holds the bars of
+    each symbol's newest landing of that month and is replaced as a whole, so a batch
+    is applied completely or not at all. The table itself is the record of progress:
+    a run takes the months that have a newer landing than the table, however late
+    it arrived. Readers choose each symbol's newest landing. ``max_batches`` stops
+    early, as a stop between batches would.
     """
-    root = f"{_out(spark, out, 'history_incremental')}/history"
+    path = f"{_out(spark, out, 'history_incremental')}/history"
     m = Market(spark, base)
     bars = history.bars_for_universe(m.bars, m.history_universe)
-    landing = ["symbol", "fetch_id", "fetched_at"]
-    waiting = history.landing_choices(bars).withColumn("batch", F.date_trunc(batch_unit, F.col("fetched_at")))
-    applied = _applied_landings(spark, root)
-    if applied is not None:
-        waiting = waiting.join(applied, landing, "left_anti")
-    batches = [r["batch"] for r in waiting.select("batch").distinct().orderBy("batch").collect()]
-    for batch in batches[:max_batches]:
-        staged = versioned.stage(root)
-        waiting.where(F.col("batch") == F.lit(batch)).select(*landing).write.parquet(f"{staged}/landings")
-        # Read back, so that the bars belong to the very landings on the list.
-        listed = spark.read.parquet(f"{staged}/landings")
-        rows = bars.join(listed, landing, "left_semi")
-        history.consolidate(rows, listed).write.parquet(f"{staged}/bars")
-        versioned.commit(spark, root, staged)
-    applied = _applied_landings(spark, root)
-    if applied is None:
+    schema = T.StructType([*HISTORY_STRUCT, T.StructField("landed_at", T.TimestampType()), T.StructField("landed_month", T.StringType())])
+    newest, key = history.newest_by_month(bars), ["landed_month", "symbol", "fetch_id"]
+    held = tables.read_if_written(spark, path, schema)
+    waiting = newest if held is None else newest.join(held.select(*key).distinct(), key, "left_anti")
+    for month in sorted(r[0] for r in waiting.select("landed_month").distinct().collect())[:max_batches]:
+        rows = history.landing_rows(bars, newest.where(F.col("landed_month") == month))
+        tables.overwrite_partitions(rows.withColumn("landed_month", F.lit(month)), path, "landed_month", "symbol", "trade_date")
+    held = tables.read_if_written(spark, path, schema)
+    if held is None:
         return spark.createDataFrame([], HISTORY_STRUCT)
-    newest = applied.join(m.history_universe, "symbol", "left_semi").groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_n"))
-    held = spark.read.schema(HISTORY_STRUCT).parquet(*_committed(spark, root, "bars"))
-    return held.join(newest.select("symbol", "_n.*"), landing, "left_semi").select(*HISTORY_COLUMNS)
-
-
-def _committed(spark: SparkSession, root: str, part: str) -> list[str]:
-    """One folder for each committed batch."""
-    log = versioned.commits(spark, root)
-    return [] if log is None else [f"{r['path']}/{part}" for r in log.select("path").collect()]
-
-
-def _applied_landings(spark: SparkSession, root: str) -> DataFrame | None:
-    folders = _committed(spark, root, "landings")
-    return spark.read.parquet(*folders) if folders else None
+    held = held.join(m.history_universe.select("symbol").distinct(), "symbol", "left_semi")
+    latest = held.groupBy("symbol").agg(F.max(F.struct("landed_at", "fetch_id")).alias("_n")).select("symbol", "_n.fetch_id")
+    return held.join(latest, ["symbol", "fetch_id"], "left_semi").select(*HISTORY_COLUMNS)
 
 
 def kpi_change_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -216,10 +199,45 @@ def kpi_change_history(spark: SparkSession, base: str, out: str | None = None) -
 def history_upsert_by_day(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge every landing into the daily bar table by symbol and day (update or insert).
 
-    The table keeps when each bar was fetched, so a late, older landing never
+    The table is partitioned by month, and only months with a new or newer bar are
+    written again. It keeps when each bar was fetched, so a late, older landing never
     replaces a newer bar.
     """
-    root = f"{_out(spark, out, 'daily_bar_table')}/daily_bar_table"
-    days = history.newest_day_bars(Market(spark, base).bars)
-    versioned.keep_newest(spark, root, days, ["symbol", "trade_date"], ["fetched_at", "fetch_id"])
-    return versioned.read_current(spark, root, days.schema).drop("fetched_at")
+    path = f"{_out(spark, out, 'daily_bar_table')}/daily_bar_table"
+    month = F.coalesce(F.date_format("trade_date", "yyyy-MM"), F.lit("none"))
+    days = history.newest_day_bars(Market(spark, base).bars).withColumn("month", month)
+    held = tables.read_if_written(spark, path, days.schema)
+    if held is not None:
+        known = held.select("symbol", "trade_date", F.struct("fetched_at", "fetch_id").alias("held"))
+        both = days.join(known, days["symbol"].eqNullSafe(known["symbol"]) & days["trade_date"].eqNullSafe(known["trade_date"]), "left")
+        months = both.where(F.col("held").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("held"))).select("month").distinct()
+        days = history.newest_of(held.unionByName(days).join(months, "month", "left_semi"))
+    tables.overwrite_partitions(days, path, "month", "symbol", "trade_date")
+    written = tables.read_if_written(spark, path, days.schema)
+    return (days if written is None else written).drop("fetched_at", "month")
+
+
+def history_batches(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
+    """Combine batches of history files into one table of bars.
+
+    Batches whose types conflict are copied unchanged to ``out``/aside, and the
+    conflicts are reported in ``out``/conflicts.
+    """
+    found = combine_batches(spark, paths, BARS_STRUCT)
+    found.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    for path in found.aside:
+        spark.read.parquet(path).write.mode("overwrite").parquet(f"{out}/aside/{path.rstrip('/').rsplit('/', 1)[-1]}")
+    found.rows.write.mode("overwrite").parquet(f"{out}/bars")
+    return spark.read.schema(found.rows.schema).parquet(f"{out}/bars")
+
+
+def kpi_file_records(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every record of a KPI CSV file, typed, or with its text if it is damaged.
+
+    The records are written by whether they are damaged: ``damaged=true`` under the
+    output folder is the quarantine.
+    """
+    out = f"{_out(spark, out, 'kpi_records')}/records"
+    records = tables.read_kpi_records(spark, path)
+    records.write.mode("overwrite").partitionBy("damaged").parquet(out)
+    return spark.read.schema(records.schema).parquet(out).select(records.columns)

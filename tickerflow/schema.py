@@ -127,6 +127,8 @@ HISTORY_STRUCT = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+BARS_STRUCT = T.StructType([HISTORY_STRUCT[c] for c in PRICE_BARS_COLUMNS])
+
 # Listing page body: one JSON object per download with records under data.rows.
 LISTING_BODY = T.StructType([
     T.StructField("data", T.StructType([

@@ -55,6 +55,21 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f"`{c.file_name}`").alias(c.name) for c in KPI_COLUMNS])
 
 
+def read_kpi_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read a KPI CSV snapshot that may be damaged: one row per record, with ``damaged`` and ``record``.
+
+    A record is damaged if it hasn't one field for each column or a field can't be
+    read as its column's type. Then ``record`` holds its text as in the file, and all
+    columns but the symbol, its first field, are null. Others have a null ``record``.
+    """
+    schema = kpi_file_struct().add("record", T.StringType())
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord="record")
+    damaged = F.col("record").isNotNull()
+    values = [F.col(f"`{c.file_name}`") for c in KPI_COLUMNS]
+    kept = [(v if c.name == "symbol" else F.when(~damaged, v)).alias(c.name) for c, v in zip(KPI_COLUMNS, values)]
+    return reader.csv(path).select(*kept, damaged.alias("damaged"), "record")
+
+
 def write_listing_csv(rows: DataFrame, path: str) -> None:
     """The listing snapshot as headered CSV, replacing the previous one; nulls as empty fields."""
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -82,16 +97,28 @@ def write_symbol_files(bars: DataFrame, path: str) -> None:
     )
 
 
-def read_symbol_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """All symbols' files as one table, or None before the first write."""
+def overwrite_partitions(rows: DataFrame, path: str, column: str, *order: str) -> None:
+    """Replace the partitions of ``column`` that ``rows`` has, each as a whole; others stay as they are."""
+    ranged = rows.repartitionByRange(column, *order).sortWithinPartitions(column, *order)
+    ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
     try:
-        return spark.read.schema(T.StructType([*schema.fields, T.StructField("folder", T.StringType())])).parquet(path).drop("folder")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def read_symbol_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """All symbols' files as one table, or None before the first write."""
+    held = read_if_written(spark, path, T.StructType([*schema.fields, T.StructField("folder", T.StringType())]))
+    return None if held is None else held.drop("folder")
+
+
 #: The declared history table: the landed bar values, then the symbol that partitions it.
 HISTORY_TABLE = "date string, open double, high double, low double, close double, volume bigint, dividends double, stock_splits double, symbol string"
 SYMBOL_LIMIT = 10
@@ -110,6 +137,27 @@ def load_history_table(spark: SparkSession, history: DataFrame, table: str, loca
     rows.where(fits).repartitionByRange("symbol", "date").write.insertInto(table, overwrite=True)
 
 
+def overwrite_chart_table(history: DataFrame, table: str, location: str) -> None:
+    """Replace the history table that serves lookups; create it first if it is absent.
+
+    It is partitioned by ``symbol_key``, a copy of the symbol, so no rule for folder names can change a symbol.
+    """
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY_STRUCT)
+    history.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, symbol_key string) USING parquet PARTITIONED BY (symbol_key) LOCATION '{location}'")
+    rows = history.select(*HISTORY_COLUMNS, F.col("symbol").alias("symbol_key"))
+    rows.repartitionByRange("symbol_key", "trade_date").sortWithinPartitions("symbol_key", "trade_date").write.insertInto(table, overwrite=True)
+
+
+def write_days_by_symbol(days: DataFrame, table: str, location: str, buckets: int) -> None:
+    """One bar per symbol and day as a table bucketed by symbol and sorted by day.
+
+    Joins, groupings and windows by symbol over it need no shuffle. Each bucket is one
+    file; ``buckets`` should keep them at a few hundred megabytes.
+    """
+    dealt = days.repartition(buckets, "symbol").write.mode("overwrite").option("path", location)
+    dealt.bucketBy(buckets, "symbol").sortBy("symbol", "trade_date").saveAsTable(table)
+
+
 def write_history_by_symbol(history: DataFrame, path: str) -> None:
     """Per-symbol history folders; replaces only the symbols present in ``history``.
 
