@@ -47,18 +47,28 @@ def test_windows_overlap_and_cover():
     begins = np.cumsum(lengths) - lengths
     for t, n in enumerate(lengths):
         assert {*(places[text == t][filled[text == t]] - begins[t])} == {*range(n)}
-    assert (text == 3).sum() == 2 and toxicity.STRIDE < toxicity.WINDOW
+    assert (text == 3).sum() == 2 and 2 * toxicity.STRIDE <= toxicity.WINDOW
 
 
 def test_learns_unseen_forms(spark):
     columns = "doc_id long, text string, toxic int"
-    net = fit(spark.createDataFrame(made_up_texts(500, 1), columns))
+    known = spark.createDataFrame(made_up_texts(500, 1), columns)
+    net = fit(known, known)
     rows = spark.createDataFrame(made_up_texts(300, 2), columns).withColumn("p", score(F.col("text"), net)).collect()
     assert np.mean([(r["p"] >= 0.5) == (r["toxic"] == 1) for r in rows]) > 0.93
 
 
 def test_odd_texts_and_single_class(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, " .. ", None), (4, "one word " * 4000, 1)], "doc_id long, text string, toxic int")
-    scores = [r[0] for r in docs.select(score(F.col("text"), fit(docs))).collect()]
+    scores = [r[0] for r in docs.select(score(F.col("text"), fit(docs, docs))).collect()]
     assert scores[:3] == [0, 0, 0] and 0 < scores[3] <= 1
-    assert fit(docs.limit(0)).p["shift"][0] == 0 and words_of("It's ÉTÉ") == ["it", "s", "été"]
+    assert fit(docs.limit(0), docs).p["shift"][0] == 0 and words_of("It's ÉTÉ") == ["it", "s", "été"]
+
+
+def test_finds_insults_wherever_windows_begin(spark):
+    columns = "doc_id long, text string, toxic int"
+    known = spark.createDataFrame(made_up_texts(500, 1), columns)
+    scorer = toxicity.Scorer(fit(known, known))
+    words = ["abc", "deed", "face", "hag"] * 20
+    assert min(scorer.scores([" ".join([*words[:i], "zonker", *words[i:]]) for i in range(80)])) >= 0.5
+    assert scorer.scores([" ".join(words)])[0] < 0.5

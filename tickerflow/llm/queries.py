@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score from a network trained on four fifths of the labelled ones."""
     docs, held_out = read_raw(spark, folder, "documents").select("doc_id", "text"), _held_out(5, 0)
-    net = toxicity.fit(docs.where(~held_out).join(read_raw(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    net = toxicity.fit(docs, read_raw(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), net).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

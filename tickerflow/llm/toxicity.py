@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a window, and words between the starts of neighbouring ones.
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 #: Cells of the word and n-gram tables, values per embedding, states per direction.
 WORD_CELLS, GRAM_CELLS, WIDTH, STATES = 2**12, 2**15, 8, 8
 GRAMS = (3, 4, 5)
@@ -238,18 +238,19 @@ class Scorer:
         return np.where(np.isfinite(greatest), _sigmoid(greatest), 0.0)
 
 
-def fit(labelled: DataFrame, per_class: int = 1500, longest: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Network:
-    """A network trained on ``labelled``, whose label column holds 0 and 1.
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Network:
+    """A network trained on those of ``docs`` that ``labels`` marks 0 or 1.
 
-    At most ``per_class`` texts of each label are used, chosen by a hash of their
-    id among those of up to ``longest`` characters; the driver holds no more.
+    At most ``per_class`` documents of each label are drawn, by a hash of their id;
+    those of over ``longest`` characters are left out. Only these are read and sent to
+    the driver. An id with several texts or labels counts once.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    usable = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= longest)).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")
-    )
-    chosen = usable.select("id", "label").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).select("id").distinct()
-    rows = sorted(((r["id"], r["text"], r["label"]) for r in usable.join(chosen, "id").collect()), key=lambda r: (r[0] is None, r[0], r[1]))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
+    drawn = [known.where(F.col("label") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(per_class) for label in (0, 1)]
+    texts = docs.where(F.length(text_col) <= longest).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Two times per_class ids at most.
+    found = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").groupBy("id").agg(F.min(F.struct("text", "label")).alias("one"))
+    rows = sorted(tuple(r) for r in found.select("id", "one.text", "one.label").collect())
     return train([r[1] for r in rows], np.array([r[2] for r in rows], np.float32))
 
 
