@@ -59,3 +59,8 @@ def test_repeated_rows_and_other_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", 5)], "doc_id long, text string, _key string, row int")
+    assert remove_repeats(docs, window=2).select("_key", "row", "kept").collect() == [("x", 5, "a b c")]

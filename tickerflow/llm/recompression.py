@@ -48,8 +48,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     apart from any that have the three new names.
     """
     work = Workspace(docs.sparkSession, "recompression")
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    texts = keyed.select("_key", F.col(text_col).alias("text"))
+    # The columns travel in a struct of their own, so none can clash with a helper column.
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept")]).alias("row")
+    keyed = docs.select(columns, F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"))
+    texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"), F.col(text_col).alias("text"))
 
     places = work.keep(texts.mapInPandas(_file_windows(window), "name long, body long, _key long, first int, last int"), "places")
     # Equal surroundings are counted before names meet, so a passage with many copies stays one row.
@@ -57,7 +59,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     names = bodies.groupBy("name").agg(F.sum("n").alias("places"), (F.count(F.lit(1)) > 1).alias("varied")).where("places > 1").drop("places")
     bodies = work.keep(bodies.join(names, "name"), "bodies")
     # A place whose surroundings recur as a whole needs no closer look.
-    whole = places.join(bodies.where("n > 1").select("name", "body"), ["name", "body"]).select("_key", "first", "last")
+    whole = work.keep(places.join(bodies.where("n > 1").select("name", "body"), ["name", "body"]).select("_key", "first", "last"), "whole")
+    work.drop("places")
     # The others are compared window by window with one example of each variant.
     asked = _columns(bodies.where("varied").groupBy("_key").agg(F.collect_list(F.struct("name", "n", "first", "last")).alias("at")), "name", "n", "first", "last")
     windows = work.keep(texts.join(asked, "_key").mapInPandas(_hash_windows(window), "name long, hash long, single boolean, _key long, first int"), "windows")
@@ -67,9 +70,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
 
     spans = whole.unionByName(part).groupBy("_key").agg(F.collect_list(F.struct(F.col("first").alias("_first"), F.col("last").alias("_last"))).alias("at"))
     spans = work.keep(_columns(spans, "_first", "_last"), "spans")
-    work.drop("places", "bodies", "windows")
-    kept = keyed.drop("n_words", "n_removed", "kept").join(spans, "_key", "left").withColumn("_kept", _cut(window)(F.col(text_col), F.col("_first"), F.col("_last")))
-    return kept.select("*", "_kept.*").drop("_key", "_first", "_last", "_kept")
+    work.drop("bodies", "whole", "windows")
+    kept = keyed.join(spans, "_key", "left").select("row", _cut(window)(F.col(f"row.{text_col}"), F.col("_first"), F.col("_last")).alias("left"))
+    return kept.select("row.*", "left.*")
 
 
 def _columns(lists: DataFrame, *names: str) -> DataFrame:
