@@ -1,11 +1,15 @@
 """Spellings of one word, found among all words of a corpus.
 
 Two words are near when one inserted, deleted or replaced letter turns one into the
-other. Then their letters, counted without order, differ in at most two places: as
-binary vectors their Hamming distance is two at most. The alphabet is cut into a few
-groups. For every two groups a word has a signature: all its letters outside them,
-sorted. Two differences touch at most two groups, so near words share a signature.
-An equi-join on signatures finds the candidates, and the edit distance verifies them.
+other. A word's letters, counted without order, form a binary vector with a place for
+the first, second, third ... of each letter. The vectors of near words differ in two
+places at most. Partition and enumerate: with every place a part of its own, leaving
+out the two right parts makes both vectors equal. A replaced letter is set in one
+vector and its replacement in the other, an inserted letter in one only. So a word's
+signatures are its sorted letters, whole and with each single letter left out, and
+near words share one. An equi-join on signatures finds the candidates, and the edit
+distance verifies them. Few other words have the same letters but one, so the join
+stays small however large the vocabulary.
 
 A rare word near a much more frequent one counts as its spelling variant.
 """
@@ -15,7 +19,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,8 +28,6 @@ from tickerflow.session import Workspace
 
 #: Letters that make up words; all others end one. A-Z are lower-cased before.
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
-#: Groups of the alphabet, each with every so-manieth letter.
-GROUPS = 6
 #: Different words that a task counts before it passes them on.
 HELD = 300_000
 
@@ -78,10 +79,9 @@ def _counts(shortest: int):
 
 def _near_words(words: DataFrame) -> DataFrame:
     """Each pair of near words once, ``a`` before ``b``, with their counts."""
-    ordered = F.array_join(F.array_sort(F.split("word", "")), "")
-    parts = [LETTERS[i::GROUPS] for i in range(GROUPS)]
-    signatures = [F.concat(F.lit(f"{i} "), F.translate(ordered, parts[a] + parts[b], "")) for i, (a, b) in enumerate(combinations(range(GROUPS), 2))]
-    signed = words.select("word", "n", F.explode(F.array(*signatures)).alias("signature"))
+    letters = F.array_join(F.array_sort(F.split("word", "")), "").alias("letters")
+    short = F.transform(F.sequence(F.lit(1), F.length("letters")), lambda i: F.concat(F.substr("letters", F.lit(1), i - 1), F.substr("letters", i + 1)))
+    signed = words.select("word", "n", letters).select("word", "n", F.explode(F.array_distinct(F.array_append(short, F.col("letters")))).alias("signature"))
     a = signed.select("signature", F.col("word").alias("a"), F.col("n").alias("a_n"))
     b = signed.select("signature", F.col("word").alias("b"), F.col("n").alias("b_n"))
     pairs = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
