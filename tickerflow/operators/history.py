@@ -68,6 +68,11 @@ def bar_trade_dates(bars: DataFrame) -> DataFrame:
     )
 
 
+def landings(bars: DataFrame) -> DataFrame:
+    """Every landing (symbol, fetch_id) with its fetched_at and the period that it brings."""
+    return _chosen_period(landing_choices(bars))
+
+
 def latest_landings(bars: DataFrame, universe: DataFrame | None = None) -> DataFrame:
     """Per symbol, its latest landing (fetched_at, then fetch_id) and that landing's period."""
     choices = landing_choices(bars)

@@ -34,3 +34,27 @@ def point_in_time_panel(daily: DataFrame, profiles: DataFrame, snapshots: DataFr
     return panel.join(snapshots.select("snapshot_date", "symbol", "sector"), ["snapshot_date", "symbol"], "left").select(
         "symbol", "as_of", "close", *[F.col(f"_known.{c}").alias(c) for c in facts], "sector", "next_return"
     )
+
+
+def momentum_backtest(panel: DataFrame, groups: int = 5) -> DataFrame:
+    """How each month's groups by past return did in the month after, and what 100 put into a group has become.
+
+    ``panel`` has one row per symbol and month. The past return is measured from the
+    symbol's close twelve calendar months earlier; the last group holds the winners.
+    Rows without two positive, finite closes or without a next return don't count.
+    """
+    month = F.trunc("as_of", "month")
+    year_ago = Window.partitionBy("symbol").orderBy(F.year("as_of") * 12 + F.month("as_of")).rangeBetween(-12, -12)
+    usable = lambda close: (close > 0) & (close < float("inf"))
+    rows = panel.select("symbol", month.alias("month"), "close", F.max("close").over(year_ago).alias("before"), "next_return")
+    rows = rows.where(usable(F.col("close")) & usable(F.col("before")) & F.col("next_return").isNotNull())
+    rows = rows.withColumn("past_return", F.col("close") / F.col("before") - 1)
+    # A month has one row for each symbol at most.
+    by_month = Window.partitionBy("month")
+    rank = F.row_number().over(by_month.orderBy("past_return", "symbol"))
+    group = 1 + F.floor(groups * (rank - 1) / F.count(F.lit(1)).over(by_month))
+    found = rows.withColumn("group", group.cast("int")).groupBy("month", "group").agg(
+        F.count(F.lit(1)).alias("symbols"), F.avg("past_return").alias("past_return"), F.avg("next_return").alias("next_return")
+    )
+    so_far = Window.partitionBy("group").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return found.withColumn("level", 100 * F.product(1 + F.col("next_return")).over(so_far))

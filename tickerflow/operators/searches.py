@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import utc_date_of_instant
+from tickerflow.functions.numbers import price_round
 from tickerflow.functions.text import normalize_symbol
+from tickerflow.operators.history import landing_rows, landings
 
 
 def normalized_searches(searches: DataFrame) -> DataFrame:
@@ -77,3 +79,33 @@ def did_you_mean(searched: DataFrame, universe: DataFrame, k: int = 3) -> DataFr
     near = pairs.withColumn("distance", F.levenshtein("searched", "plain")).where("distance <= 2").select("searched", "searches", "suggestion", "distance").distinct()
     order = Window.partitionBy("searched").orderBy("distance", "suggestion")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("searched", "rank", "suggestion", "distance", "searches")
+
+
+def prices_shown(searches: DataFrame, bars: DataFrame) -> DataFrame:
+    """For every search of a symbol, the price that the page could show at that moment and its age in days.
+
+    A search is answered by the newest landing of its symbol up to then; its last four
+    columns are null if there was none. Landings become a calendar with one row for
+    each symbol and day, so searches meet them by an equi-join, and the searches of a
+    popular symbol are spread over its days.
+    """
+    asked = normalized_searches(searches).where("symbol is not null").withColumn("day", utc_date_of_instant(F.col("searched_at")))
+    asked = asked.select("search_id", "searched_at", "symbol", "day")
+    rows = landing_rows(bars, landings(bars))
+    shown = rows.groupBy("symbol", "fetch_id", "landed_at").agg(F.max(F.struct("trade_date", "close")).alias("last"))
+    one = F.struct("landed_at", "fetch_id", F.col("last.trade_date").alias("trade_date"), price_round(F.col("last.close")).alias("price"))
+    days = shown.groupBy("symbol", utc_date_of_instant(F.col("landed_at")).alias("landed")).agg(F.collect_list(one).alias("landings"))
+
+    in_order = Window.partitionBy("symbol").orderBy("landed")
+    newest = F.array_max("landings")
+    until = F.coalesce(F.date_sub(F.lead("landed").over(in_order), 1), F.greatest("landed", asked.select(F.max("day")).scalar()))
+    days = days.select("symbol", "landed", "landings", newest.alias("newest"), F.lag(newest).over(in_order).alias("before"), until.alias("until"))
+    calendar = days.select("*", F.explode(F.sequence("landed", "until")).alias("day"))
+    # On the day itself a search may come before its landings; on later days only the newest counts.
+    known = F.when(F.col("day") == F.col("landed"), F.array_append("landings", F.col("before"))).otherwise(F.array("newest"))
+    joined = asked.join(calendar.select("symbol", "day", known.alias("known")), ["symbol", "day"], "left")
+    answer = F.array_max(F.filter("known", lambda landing: landing["landed_at"] <= F.col("searched_at")))
+    found = joined.select("search_id", "searched_at", "symbol", "day", answer.alias("answer"))
+    return found.select(
+        "search_id", "searched_at", "symbol", "answer.fetch_id", "answer.trade_date", "answer.price", F.date_diff("day", F.col("answer.trade_date")).alias("age_days")
+    )

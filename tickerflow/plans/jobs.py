@@ -274,6 +274,11 @@ def point_in_time_panel(spark: SparkSession, base: str) -> DataFrame:
     return panel.point_in_time_panel(history.upsert_by_day(m.bars), m.profiles_typed, listing.snapshots(m.listing_rows), days)
 
 
+def momentum_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the past year's winners go on to beat its losers, delisted symbols included."""
+    return panel.momentum_backtest(point_in_time_panel(spark, base))
+
+
 # News
 def news_articles(spark: SparkSession, base: str) -> DataFrame:
     return Market(spark, base).articles
@@ -340,6 +345,12 @@ def search_did_you_mean(spark: SparkSession, base: str) -> DataFrame:
     return searches.did_you_mean(search_normalize(spark, base), m.history_universe)
 
 
+def search_price_shown(spark: SparkSession, base: str) -> DataFrame:
+    """The price that each search could be answered with, and how old it was."""
+    m = Market(spark, base)
+    return searches.prices_shown(m.searches, m.bars)
+
+
 # Calls of a daily run
 def fetch_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The run's vendor calls, answered from recorded replies."""
