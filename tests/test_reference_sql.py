@@ -19,6 +19,7 @@ JOBS = {
     "history_for_universe": jobs.history_for_universe,
     "history_consolidate": jobs.consolidated_history,
     "daily_bars": jobs.daily_bars,
+    "history_rebased": jobs.history_rebased,
     "daily_returns": jobs.daily_returns,
     "latest_close_all": jobs.latest_close_all,
     "dividend_by_year": jobs.dividend_by_year,

@@ -104,10 +104,10 @@ def newest_by_month(bars: DataFrame) -> DataFrame:
     return _chosen_period(landing_choices(bars).groupBy(month, "symbol").agg(packed).select("landed_month", "symbol", "_m.*"))
 
 
-def _best_bar(cols_first: list[Column]) -> Column:
+def best_bar(*first: Column) -> Column:
     """Struct ordering that picks one bar per day: greatest close (null lowest), volume, open."""
     return F.struct(
-        *cols_first,
+        *first,
         F.col("close").isNotNull().alias("_has_close"),
         F.col("close"), F.col("volume"), F.col("open"),
         F.col("high"), F.col("low"), F.col("dividends"), F.col("stock_splits"),
@@ -116,14 +116,14 @@ def _best_bar(cols_first: list[Column]) -> Column:
 
 def daily_bars(history: DataFrame) -> DataFrame:
     """One bar per symbol and trading day; repeated days resolved by close, volume, open."""
-    m = history.groupBy("symbol", "trade_date").agg(F.max(_best_bar([])).alias("_b"))
+    m = history.groupBy("symbol", "trade_date").agg(F.max(best_bar()).alias("_b"))
     return m.select("symbol", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUE_COLUMNS])
 
 
 def landing_day_bars(bars: DataFrame) -> DataFrame:
     """One bar per landing, symbol and day, using only the landing's chosen period."""
     kept = period_fallback(bars).withColumn("trade_date", trade_date_of(F.col("date")))
-    m = kept.groupBy("fetch_id", "fetched_at", "symbol", "trade_date").agg(F.max(_best_bar([])).alias("_b"))
+    m = kept.groupBy("fetch_id", "fetched_at", "symbol", "trade_date").agg(F.max(best_bar()).alias("_b"))
     return m.select(
         "symbol", "trade_date", "fetch_id", "fetched_at", *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUE_COLUMNS]
     )
@@ -224,7 +224,7 @@ def last_day_bars(bars: DataFrame) -> DataFrame:
     latest day of all has a later one.
     """
     m = bars.withColumn("trade_date", trade_date_of(F.col("date"))).groupBy("fetch_id", "fetched_at", "symbol", "period").agg(
-        F.max(_best_bar([F.col("trade_date")])).alias("_b")
+        F.max(best_bar(F.col("trade_date"))).alias("_b")
     )
     return m.select(
         "fetch_id", "fetched_at", "symbol", "period", F.col("_b.trade_date").cast("string").alias("date"),

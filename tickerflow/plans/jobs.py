@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import fundamentals, history, listing, news, panel, prices, quality, searches, serving
+from tickerflow.operators import fundamentals, history, listing, news, panel, prices, quality, rebasing, searches, serving
 from tickerflow.plans.market import Market
 from tickerflow.sources import listings as listing_source
 
@@ -130,6 +130,11 @@ def upsert_by_day(spark: SparkSession, base: str) -> DataFrame:
     return history.upsert_by_day(Market(spark, base).bars)
 
 
+def history_rebased(spark: SparkSession, base: str) -> DataFrame:
+    """All landings of every symbol as one history, on the newest landing's price basis."""
+    return rebasing.rebased_history(Market(spark, base).bars)
+
+
 def history_revisions(spark: SparkSession, base: str) -> DataFrame:
     return history.revisions(Market(spark, base).bars)
 

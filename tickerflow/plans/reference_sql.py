@@ -96,6 +96,40 @@ FROM history"""
 
 DAILY_BARS_SQL = f"WITH {HISTORY_CTE} SELECT * FROM daily"
 
+# Every day once, on the newest landing's price basis; ``linked`` ties a day to a later one of a newer landing.
+HISTORY_REBASED_SQL = """WITH RECURSIVE
+landings AS (
+  SELECT symbol, fetch_id, max(fetched_at) AS landed_at,
+         min(CASE period WHEN 'max' THEN 0 WHEN '5d' THEN 1 WHEN '1d' THEN 2 END) AS p
+  FROM price_bars GROUP BY symbol, fetch_id
+),
+days AS (
+  SELECT b.* EXCLUDE (fetched_at, period, date), l.landed_at, try_strptime(substr(b.date, 1, 10), '%Y-%m-%d')::DATE AS trade_date
+  FROM price_bars b JOIN landings l ON b.symbol = l.symbol AND b.fetch_id = l.fetch_id
+  WHERE CASE b.period WHEN 'max' THEN 0 WHEN '5d' THEN 1 WHEN '1d' THEN 2 END = l.p AND trade_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY b.symbol, b.fetch_id, trade_date
+    ORDER BY close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) = 1
+),
+aged AS (
+  SELECT *, row_number() OVER newest AS age, first_value(close) OVER newest AS newest_close FROM days
+  WINDOW newest AS (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, fetch_id DESC)
+),
+linked AS (
+  SELECT * FROM (
+    SELECT *, min(CASE WHEN age > 1 AND close > 0 AND newest_close > 0 THEN struct_pack(d := trade_date, c := close) END) OVER (
+      PARTITION BY symbol, fetch_id ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS link
+    FROM aged) WHERE age = 1
+),
+rebased AS (
+  SELECT symbol, trade_date, close, 1.0::DOUBLE AS factor FROM linked WHERE link IS NULL
+  UNION ALL
+  SELECT l.symbol, l.trade_date, l.close, r.close * r.factor / l.link.c
+  FROM linked l JOIN rebased r ON l.symbol = r.symbol AND l.link.d = r.trade_date
+)
+SELECT l.symbol, l.trade_date, l.open * factor AS open, l.high * factor AS high, l.low * factor AS low, l.close * factor AS close,
+       l.volume, l.dividends, l.stock_splits, l.fetch_id, factor
+FROM linked l JOIN rebased r ON l.symbol = r.symbol AND l.trade_date = r.trade_date"""
+
 DAILY_RETURNS_SQL = f"""WITH {HISTORY_CTE}
 SELECT symbol, trade_date, close, prev_close,
        CASE WHEN close IS NOT NULL AND prev_close > 0 THEN close / prev_close - 1 END AS ret
@@ -224,6 +258,7 @@ def all_sql() -> dict[str, str]:
         "history_for_universe": HISTORY_FOR_UNIVERSE_SQL,
         "history_consolidate": HISTORY_CONSOLIDATE_SQL,
         "daily_bars": DAILY_BARS_SQL,
+        "history_rebased": HISTORY_REBASED_SQL,
         "daily_returns": DAILY_RETURNS_SQL,
         "latest_close_all": LATEST_CLOSE_ALL_SQL,
         "dividend_by_year": DIVIDEND_BY_YEAR_SQL,
