@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import fundamentals, history, listing, news, panel, prices, quality, rebasing, searches, serving
+from tickerflow.operators import fundamentals, history, listing, news, panel, peers, prices, quality, rebasing, searches, serving
 from tickerflow.plans.market import Market
 from tickerflow.sources import listings as listing_source
 
@@ -80,6 +80,11 @@ def kpi_labels(spark: SparkSession, base: str) -> DataFrame:
     return fundamentals.kpi_labels(Market(spark, base).kpis)
 
 
+def company_peers(spark: SparkSession, base: str) -> DataFrame:
+    """The five companies of its sector most like each company, by their descriptions."""
+    return peers.company_peers(Market(spark, base).kpis)
+
+
 def kpi_coverage(spark: SparkSession, base: str) -> DataFrame:
     return fundamentals.kpi_coverage(Market(spark, base).kpis)
 

@@ -37,6 +37,26 @@ WHERE symbol IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL AND sector
 
 HISTORY_UNIVERSE_SQL = f"WITH {LISTING_ROWS_CTE} SELECT DISTINCT symbol FROM current_listing WHERE symbol IS NOT NULL"
 
+# Cosine similarity of the companies' descriptions; needs a view ``kpis`` with symbol, sector and description.
+COMPANY_PEERS_SQL = r"""
+WITH described AS (SELECT symbol, sector, description FROM kpis WHERE description IS NOT NULL),
+words AS (
+  SELECT symbol, sector, lower(word) AS word, count(*) AS times
+  FROM (SELECT symbol, sector, unnest(regexp_extract_all(description, '\p{L}+')) AS word FROM described) GROUP BY ALL
+),
+rarity AS (SELECT word, ln((SELECT count(*) FROM described) / count(*)) AS rarity FROM words GROUP BY word),
+weights AS (SELECT symbol, sector, word, times * rarity AS weight FROM words JOIN rarity USING (word)),
+lengths AS (SELECT symbol, sum(weight * weight) AS squared FROM weights GROUP BY symbol),
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, round(sum(a.weight * b.weight) / sqrt(any_value(x.squared) * any_value(y.squared)), 9) AS similarity
+  FROM weights a JOIN weights b ON a.word = b.word AND a.sector = b.sector AND a.symbol <> b.symbol
+  JOIN lengths x ON x.symbol = a.symbol JOIN lengths y ON y.symbol = b.symbol
+  WHERE x.squared > 0 AND y.squared > 0
+  GROUP BY a.symbol, b.symbol
+)
+SELECT symbol, CAST(row_number() OVER best AS INTEGER) AS rank, peer, similarity FROM pairs WHERE similarity > 0
+WINDOW best AS (PARTITION BY symbol ORDER BY similarity DESC, peer) QUALIFY rank <= 5"""
+
 # Text values a pandas CSV reader treats as missing, used by the legacy universe.
 _LEGACY_TOKENS = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
                   "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
