@@ -1,6 +1,7 @@
 """Correlation pairs against brute force, components, and the learned models."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -49,6 +50,39 @@ def test_correlation_pairs_match_brute_force(spark, block_size):
         assert got[k][0] == expect[k][0] and abs(got[k][1] - expect[k][1]) < 1e-9
 
 
+def counted(spark, df):
+    """The rows of ``df``, and an accumulator of how many of them were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_returns_are_computed_once_however_many_blocks_meet(spark):
+    days = spark.range(300).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("trade_date"), F.sin("id").alias("ret"))
+    symbols = spark.createDataFrame([(s,) for s in "ABCDEF"], "symbol string")
+    returns, seen = counted(spark, symbols.crossJoin(days))
+    pairs = correlation_pairs(returns, block_size=1, symbols=symbols).collect()
+    assert sorted((r.symbol_a, r.symbol_b) for r in pairs) == list(itertools.combinations("ABCDEF", 2))
+    assert seen.value == 6 * 300
+
+
+def test_correlation_only_counts_common_days(spark):
+    """A jump on a day that the other symbol lacks changes nothing, and a symbol that is still on the common days has no correlation."""
+    wave = [math.sin(d) / 100 for d in range(300)]
+    series = {"A": wave, "B": [1e6, *wave[1:]], "C": [None, *wave[1:]], "D": [1.0] + [0.1] * 299}
+    rows = [(s, d, r) for s, returns in series.items() for d, r in enumerate(returns)]
+    df = spark.createDataFrame(rows, "symbol string, day int, ret double").withColumn(
+        "trade_date", F.date_add(F.lit("2020-01-01").cast("date"), F.col("day")))
+    got = {(r.symbol_a, r.symbol_b): (r.common_days, round(r.corr, 9)) for r in correlation_pairs(df).collect()}
+    # B and D both jump on the first day, which hides all other days.
+    assert got == {("A", "C"): (299, 1.0), ("B", "C"): (299, 1.0), ("B", "D"): (300, 1.0)}
+
+
 def test_correlation_clusters(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("c", "d"), ("p", "q"), ("q", "y")],
                                   "symbol_a string, symbol_b string")

@@ -1,15 +1,18 @@
 """Return correlations between symbols and the clusters they form.
 
-Pairs are computed block by block: symbols are hashed into blocks, each block
-pair (i <= j) becomes one group holding both blocks' returns, and that group's
-correlations are computed as matrix products in pandas/numpy. Only pairs over
-the thresholds leave the group. A block holds at most ``block_size`` symbols'
-histories, bounded by the time span, so no group grows with the table.
+Symbols are hashed into blocks, and a block's returns are packed into one matrix
+of symbols by days. The matrices are written once, and every two blocks meet
+where they are read, so no return is copied for each block that it meets. Matrix
+products in single precision rule out the pairs that surely miss the threshold;
+the others are computed one by one in double precision over their common days. A
+matrix holds about ``block_size`` symbols over the time span of the data, so no
+step grows with the table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,69 +20,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.operators.components import connected_components
+from tickerflow.session import Workspace
 
+BLOCK_SCHEMA = "block int, symbols array<string>, days array<int>, returns binary"
 PAIR_SCHEMA = "symbol_a string, symbol_b string, common_days bigint, corr double"
+#: Pairs whose exact correlations are computed together.
+ROWS = 256
 
 
-def _pair_stats(min_days: int, min_corr: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="trade_date", columns="symbol", values="ret", aggfunc="first")
-        syms = np.array(wide.columns, dtype=object)
-        x = wide.to_numpy(dtype=float)
-        m = (~np.isnan(x)).astype(float)
-        x = np.nan_to_num(x)
-        n = m.T @ m
-        sx = x.T @ m            # sum of a's returns over days both have
-        sxx = (x * x).T @ m
-        sxy = x.T @ x
-        sy = sx.T
-        syy = sxx.T
-        with np.errstate(invalid="ignore", divide="ignore"):
-            cov = n * sxy - sx * sy
-            va = n * sxx - sx * sx
-            vb = n * syy - sy * sy
-            corr = cov / np.sqrt(va * vb)
-        corr = np.where((va > 0) & (vb > 0), corr, np.nan)
-        own = pdf.drop_duplicates("symbol").set_index("symbol")["_blk"].reindex(syms).to_numpy()
-        # A group of two blocks gives the pairs between them; each block alone gives those inside it.
-        here = (own[:, None] != own[None, :]) if pdf["_i"].iloc[0] != pdf["_j"].iloc[0] else True
-        a_idx, b_idx = np.where((n >= min_days) & (corr >= min_corr) & here)
-        keep = [(i, j) for i, j in zip(a_idx, b_idx) if syms[i] < syms[j]]
-        if not keep:
-            return pd.DataFrame({
-                "symbol_a": pd.Series([], dtype=str), "symbol_b": pd.Series([], dtype=str),
-                "common_days": pd.Series([], dtype="int64"), "corr": pd.Series([], dtype="float64"),
-            })
-        ii = np.array([k[0] for k in keep])
-        jj = np.array([k[1] for k in keep])
-        return pd.DataFrame({
-            "symbol_a": pd.Series(syms[ii], dtype=str), "symbol_b": pd.Series(syms[jj], dtype=str),
-            "common_days": n[ii, jj].astype("int64"), "corr": np.clip(corr[ii, jj], -1.0, 1.0),
-        })
+def _pack(series: pd.DataFrame) -> pd.DataFrame:
+    """One row with the returns of a block's symbols as a matrix; days without a return are NaN."""
+    days = np.unique(np.concatenate(series["days"].to_list()))
+    table = np.full((len(series), len(days)), np.nan)
+    for row, on, returns in zip(table, series["days"], series["returns"]):
+        row[np.searchsorted(days, on)] = returns
+    return pd.DataFrame({"block": series["block"].iloc[:1], "symbols": [series["symbol"].to_numpy()], "days": [days], "returns": [table.tobytes()]})
+
+
+def _standardised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which days are known, and the standardised returns and their squares with 0 for unknown days."""
+    known = ~np.isnan(x)
+    n = np.maximum(known.sum(1, keepdims=True), 1)
+    z = np.where(known, x - np.where(known, x, 0).sum(1, keepdims=True) / n, 0)
+    spread = np.sqrt((z * z).sum(1, keepdims=True) / n)
+    z = (z / np.where(spread > 0, spread, 1)).astype("float32")
+    return known.astype("float32"), z, z * z
+
+
+def _candidates(a: np.ndarray, b: np.ndarray, min_days: int, min_corr: float) -> np.ndarray:
+    """Pairs of a row of ``a`` and a row of ``b`` that may reach the thresholds; none that does is left out.
+
+    ``slack`` bounds the rounding errors of the sums, as a share of the sums of squares.
+    """
+    (ma, za, qa), (mb, zb, qb) = _standardised(a), _standardised(b)
+    slack = 2 * a.shape[1] * np.finfo("float32").eps
+    n, sa, sb = ma @ mb.T, za @ mb.T, ma @ zb.T
+    saa, sbb = n * (qa @ mb.T), n * (ma @ qb.T)
+    reach = n * (za @ zb.T) - sa * sb + slack * np.sqrt(saa) * np.sqrt(sbb)
+    margin = math.copysign(slack, min_corr)
+    least = [np.sqrt(np.maximum(s - t * t - margin * s, 0)) for s, t in ((saa, sa), (sbb, sb))]
+    return (n >= min_days) & ~(reach < min_corr * least[0] * least[1])
+
+
+def _correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and correlation of each row of ``a`` with the same row of ``b``; NaN if either never moves."""
+    both = ~(np.isnan(a) | np.isnan(b))
+    n = both.sum(1)
+    off, moves = [], True
+    for x in (a, b):
+        mean = np.where(both, x, 0).sum(1) / n
+        off.append(np.where(both, x - mean[:, None], 0))
+        moves &= np.where(both, x, np.inf).min(1) < np.where(both, x, -np.inf).max(1)
+    corr = (off[0] * off[1]).sum(1) / np.sqrt((off[0] ** 2).sum(1)) / np.sqrt((off[1] ** 2).sum(1))
+    return n, np.where(moves, np.clip(corr, -1.0, 1.0), np.nan)
+
+
+def _block_pairs(min_days: int, min_corr: float):
+    def unpack(symbols, days, returns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.asarray(symbols, dtype=object), np.asarray(days), np.frombuffer(returns).reshape(len(symbols), len(days))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p in batch.itertuples(index=False):
+                names, days, a = unpack(p.symbols, p.days, p.returns)
+                others, other_days, b = unpack(p.other_symbols, p.other_days, p.other_returns)
+                if not np.array_equal(days, other_days):
+                    _, left, right = np.intersect1d(days, other_days, assume_unique=True, return_indices=True)
+                    a, b = a[:, left], b[:, right]
+                with np.errstate(all="ignore"):
+                    near = _candidates(a, b, min_days, min_corr)
+                    # A block with itself has each pair twice.
+                    i, j = np.nonzero(np.triu(near, 1) if p.block == p.other_block else near)
+                    for k in range(0, len(i), ROWS):
+                        ii, jj = i[k:k + ROWS], j[k:k + ROWS]
+                        n, corr = _correlations(a[ii], b[jj])
+                        first, second = np.minimum(names[ii], others[jj]), np.maximum(names[ii], others[jj])
+                        found = pd.DataFrame({"symbol_a": first, "symbol_b": second, "common_days": n, "corr": corr})
+                        yield found[corr >= min_corr]
 
     return run
 
 
 def correlation_pairs(returns: DataFrame, min_days: int = 250, min_corr: float = 0.8,
-                      block_size: int = 256, symbols: DataFrame | None = None) -> DataFrame:
+                      block_size: int = 1024, symbols: DataFrame | None = None) -> DataFrame:
     """Pairs of symbols whose daily returns correlate at least ``min_corr`` over ``min_days`` common days.
 
     ``symbols`` is any cheaper table with one row for each symbol; it only serves
     to size the blocks.
     """
-    r = returns.where(F.col("ret").isNotNull()).select("symbol", "trade_date", "ret")
+    r = returns.where("symbol is not null and trade_date is not null and ret is not null and not isnan(ret)")
     n_symbols = (r.select("symbol").distinct() if symbols is None else symbols).count()
     blocks = max(1, math.ceil(n_symbols / block_size))
-    tagged = r.withColumn("_blk", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
-    # Each block meets every block with a higher or equal number, including itself.
-    left = tagged.withColumn("_other", F.explode(F.sequence(F.col("_blk"), F.lit(blocks - 1)))).select(
-        "symbol", "trade_date", "ret", "_blk", F.col("_blk").alias("_i"), F.col("_other").alias("_j")
-    )
-    right = tagged.where("_blk > 0").withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blk") - 1))).select(
-        "symbol", "trade_date", "ret", "_blk", F.col("_other").alias("_i"), F.col("_blk").alias("_j")
-    )
-    paired = left.unionByName(right)
-    return paired.groupBy("_i", "_j").applyInPandas(_pair_stats(min_days, min_corr), PAIR_SCHEMA)
+    # A symbol with fewer days or without any change has no correlation to find.
+    series = r.groupBy("symbol").agg(
+        F.collect_list(F.unix_date("trade_date")).alias("days"), F.collect_list("ret").alias("returns"),
+        F.min("ret").alias("_low"), F.max("ret").alias("_high"),
+    ).where((F.size("days") >= min_days) & (F.col("_low") < F.col("_high")))
+    dealt = series.select(F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block"), "symbol", "days", "returns")
+    packed = dealt.repartition(blocks, "block").groupBy("block").applyInPandas(_pack, BLOCK_SCHEMA)
+    left = Workspace(returns.sparkSession, "correlations").keep(packed, "blocks")
+    right = left.select(*[F.col(c).alias(f"other_{c}") for c in left.columns])
+    # Every two blocks meet once, in an order that deals them evenly over the tasks.
+    i, j = F.col("block"), F.col("other_block")
+    once = (i == j) | ((i < j) == ((i + j) % 2 == 0))
+    return left.crossJoin(right).where(once).mapInPandas(_block_pairs(min_days, min_corr), PAIR_SCHEMA)
 
 
 def correlation_clusters(pairs: DataFrame) -> DataFrame:
