@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.counting import counted
 from tickerflow.operators.correlation import correlation_clusters, correlation_pairs
-from tickerflow.operators.models import sector_from_description
+from tickerflow.operators.models import sector_from_description, symbol_clusters, symbol_features
 from tickerflow.plans import jobs
 
 
@@ -50,18 +51,6 @@ def test_correlation_pairs_match_brute_force(spark, block_size):
         assert got[k][0] == expect[k][0] and abs(got[k][1] - expect[k][1]) < 1e-9
 
 
-def counted(spark, df):
-    """The rows of ``df``, and an accumulator of how many of them were computed."""
-    seen = spark.sparkContext.accumulator(0)
-
-    def count(batches):
-        for batch in batches:
-            seen.add(batch.num_rows)
-            yield batch
-
-    return df.mapInArrow(count, df.schema), seen
-
-
 def test_returns_are_computed_once_however_many_blocks_meet(spark):
     days = spark.range(300).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("trade_date"), F.sin("id").alias("ret"))
     symbols = spark.createDataFrame([(s,) for s in "ABCDEF"], "symbol string")
@@ -114,6 +103,14 @@ def test_every_labelled_row_gets_a_sector(spark):
     assert sector_from_description(kpis.where("symbol = 'S0'")).collect()[0].predicted_sector is None
 
 
+def test_screening_features_are_computed_once(spark):
+    days = spark.range(10).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("trade_date"), F.sin("id").alias("ret"))
+    symbols = spark.createDataFrame([(s, float(i)) for i, s in enumerate("ABCDEF")], "symbol string, pe_ratio_trailing double")
+    returns, seen = counted(spark, symbols.select("symbol").crossJoin(days))
+    assert len(symbol_clusters(symbol_features(returns, symbols), k=2).collect()) == 6
+    assert seen.value == 60
+
+
 def test_close_forecast_one_positive_forecast_per_symbol(spark, data_dir):
     df = jobs.close_forecast(spark, f"{data_dir}/sf0.01").collect()
     assert df and all(r.forecast_close is None or r.forecast_close > 0 for r in df)

@@ -9,6 +9,8 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.session import Workspace
+
 FOLDS = 5
 MIN_DESCRIPTION = 50
 
@@ -70,6 +72,8 @@ def symbol_features(returns: DataFrame, latest_profiles: DataFrame) -> DataFrame
     pe = latest_profiles.select("symbol", F.col("pe_ratio_trailing").alias("pe"))
     finite = F.col("pe").isNotNull() & ~F.isnan("pe") & (F.abs("pe") != F.lit(float("inf")))
     j = stats.join(pe, "symbol", "left").withColumn("pe", F.when(finite, F.col("pe")))
+    # Training reads the features many times; the returns behind them are the costly part.
+    j = Workspace(returns.sparkSession, "symbol_features").keep(j, "features")
     # Symbols without a usable P/E take the median of the others, so every symbol can be clustered.
     med = j.select(F.median("pe")).scalar()
     return j.withColumn("pe", F.coalesce(F.col("pe"), med, F.lit(0.0))).where(
