@@ -5,7 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tests.counting import counted
 from tests.landed import bar, listing_body, listing_row, ts, write_landed
+from tickerflow.operators import history
 from tickerflow.plans import jobs, loads
 from tickerflow.sinks import tables
 from tickerflow.streaming import jobs as streams
@@ -85,6 +87,22 @@ def test_incremental_history_takes_late_landings(spark, tmp_out):
     assert got == rows_of(jobs.consolidated_history(spark, base)) and {r[0]: r[6] for r in got} == {"A": 3.0, "B": 2.0}
 
 
+def test_incremental_history_finds_its_landings_once(spark, tmp_out, monkeypatch):
+    """However many months are waiting."""
+    listing = {"listing_pages": [(1, ts("2026-07-01 10:00:00"), 1, 100, 200, listing_body([listing_row("A")]))]}
+    bars = [bar(n, f"2026-0{n}-05 00:00:00", "A", "max", "2026-01-02", float(n)) for n in range(1, 6)]
+    newest_by_month, counts = history.newest_by_month, []
+
+    def counting(bars):
+        landings, seen = counted(spark, newest_by_month(bars))
+        counts.append(seen)
+        return landings
+
+    monkeypatch.setattr(history, "newest_by_month", counting)
+    got = loads.history_incremental_resume(spark, write_landed(spark, listing | {"price_bars": bars}), tmp_out)
+    assert [r.close for r in got.collect()] == [5.0] and [seen.value for seen in counts] == [5]
+
+
 def test_late_landing_only_adds_days(spark, tmp_out):
     """The second run sees only a landing that is older than the one already merged."""
     new = [bar(2, "2026-07-05 00:00:00", "A", "max", "2026-07-02", 2.0)]

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tickerflow.operators import fundamentals, history, listing, news
 from tickerflow.plans.market import Market
 from tickerflow.schema import BARS_STRUCT, HISTORY_COLUMNS, HISTORY_STRUCT, PRICE_BARS_COLUMNS
-from tickerflow.session import run_dir
+from tickerflow.session import Workspace, run_dir
 from tickerflow.sinks import tables, versioned
 from tickerflow.sources import listings as listing_source
 from tickerflow.sources import replies
@@ -170,19 +170,20 @@ def history_incremental_resume(spark: SparkSession, base: str, out: str | None =
     """
     path = f"{_out(spark, out, 'history_incremental')}/history"
     m = Market(spark, base)
-    bars = history.bars_for_universe(m.bars, m.history_universe)
     schema = T.StructType([*HISTORY_STRUCT, T.StructField("landed_at", T.TimestampType()), T.StructField("landed_month", T.StringType())])
-    newest, key = history.newest_by_month(bars), ["landed_month", "symbol", "fetch_id"]
+    # Landings are few beside their bars. Once they are written, Spark knows how few, and need not shuffle all bars for each month.
+    work, key = Workspace(spark, "landings"), ["landed_month", "symbol", "fetch_id"]
+    newest = work.keep(history.newest_by_month(history.bars_for_universe(m.bars, m.history_universe)), "newest")
     held = tables.read_if_written(spark, path, schema)
     waiting = newest if held is None else newest.join(held.select(*key).distinct(), key, "left_anti")
     for month in sorted(r[0] for r in waiting.select("landed_month").distinct().collect())[:max_batches]:
-        rows = history.landing_rows(bars, newest.where(F.col("landed_month") == month))
+        rows = history.landing_rows(m.bars.select(*PRICE_BARS_COLUMNS), newest.where(F.col("landed_month") == month))
         tables.overwrite_partitions(rows.withColumn("landed_month", F.lit(month)), path, "landed_month", "symbol", "trade_date")
     held = tables.read_if_written(spark, path, schema)
     if held is None:
         return spark.createDataFrame([], HISTORY_STRUCT)
-    held = held.join(m.history_universe.select("symbol").distinct(), "symbol", "left_semi")
     latest = held.groupBy("symbol").agg(F.max(F.struct("landed_at", "fetch_id")).alias("_n")).select("symbol", "_n.fetch_id")
+    latest = work.keep(latest.join(m.history_universe.select("symbol").distinct(), "symbol", "left_semi"), "latest")
     return held.join(latest, ["symbol", "fetch_id"], "left_semi").select(*HISTORY_COLUMNS)
 
 
