@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tickerflow.llm.pair_merges import PairMerges, _Pieces, encode_texts
+from tickerflow.llm.pair_merges import PairMerges, _Pieces, encode_texts, worker_pieces
 
 ODD = ["", " ", "It's we'LL I'd", "ΑΣ ΟΔΟΣ Σ", "İstanbul ǅ ß", "é äb", "a b c\x1cd\x85e", "x" * 3000, "12 345 ½ Ⅷ ٣", "👩‍👩‍👧 ok!!! ...",
        "<|endoftext|> a<|startoftext|>b <|END", "日本語 テキスト", "́start", "tab\tnew\nline\r\n", "don't 're 's's", "a​b﻿c", "\x00\x01"]
@@ -49,6 +49,12 @@ def test_long_texts_without_spaces_take_bounded_memory(file):
     assert len(pieces["語".encode() * 3000][0]) > 4 and "語".encode() * 3000 not in pieces
 
 
+def test_a_later_task_knows_the_words_of_an_earlier_one(file):
+    read = lambda: open(file, encoding="utf-8").read()
+    worker_pieces(read())[b"remembered"]
+    assert b"remembered" in worker_pieces(read())
+
+
 def test_repeated_rows_and_an_empty_table(spark, file):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two")], "doc_id long, text string")
     assert len(encode_texts(docs, file).collect()) == 2 and encode_texts(docs.where("false"), file).collect() == []

@@ -142,7 +142,7 @@ class _Pieces(dict):
     Short ones are remembered, up to ``limit`` bytes of memory in all.
     """
 
-    def __init__(self, coder: PairMerges, limit: int = 400_000_000):
+    def __init__(self, coder: PairMerges, limit: int = 200_000_000):
         super().__init__()
         self.coder, self.limit, self.size = coder, limit, 0
         self.packed = {i: i.to_bytes(4, "little") for i in coder.tokens}
@@ -159,6 +159,12 @@ class _Pieces(dict):
         return found
 
 
+@lru_cache(1)
+def worker_pieces(definition: str) -> _Pieces:
+    """The pieces that a Python worker remembers from task to task, since texts share most of their words."""
+    return _Pieces(PairMerges(definition))
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``ids`` and ``decoded``.
 
@@ -171,7 +177,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = _Pieces(PairMerges(definition.value))
+        pieces = worker_pieces(definition.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start : start + 1000]
