@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tickerflow.llm.jaccard_join import JaccardRule, near_copies
+from tickerflow.llm.jaccard_join import JaccardRule, _in_blocks, _marked, near_copies
 
 
 def brute_force(rows, words, percent):
@@ -64,3 +64,20 @@ def test_repeated_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_blocks_meet_only_where_lengths_allow_links(spark):
+    rule = JaccardRule(words=4, percent=85, block=500)
+    members = spark.range(400).selectExpr("id AS row_key", "xxhash64(id) AS set_key", "1L AS family", "10 + id AS n", "1L AS copies")
+    sets = {r["row_key"] + 10: r for r in _in_blocks(members, rule).collect()}
+    for n, r in sets.items():
+        assert all(r["first"] <= sets[m]["own"] <= r["last"] for m in sets if 100 * min(m, n) >= 85 * max(m, n))
+    blocks = 1 + max(r["own"] for r in sets.values())
+    # Each set once went to all blocks of its family.
+    assert blocks > 150 and sum(r["last"] - r["first"] + 1 for r in sets.values()) < 0.3 * blocks * len(sets)
+
+
+def test_only_wanted_texts_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("xxhash64(id) AS row_key", "id", "'text' AS text")
+    found = {r["id"] for r in _marked(docs, docs.where("id % 100 = 0")).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 220

@@ -13,15 +13,17 @@ pairs of a group:
    no counts and follow by hash. A prefix of n-grams that occur nowhere else
    makes no candidate and goes no further.
 3. Sets that share prefix n-grams, directly or through others, form a family.
-   Only families are read in full, in blocks of bounded size. Inside a block,
-   length, positional and suffix filters discard candidates and each remaining
-   pair is verified once. A block returns one row for each set that links: its
-   number of links and a set that they lead to.
+   Only families are read in full, in blocks of bounded size. A large family is
+   dealt to blocks by length, and only blocks whose lengths allow a link meet.
+   Inside a block, length, positional and suffix filters discard candidates and
+   each remaining pair is verified once. A block returns one row for each set
+   that links: its number of links and a set that they lead to.
 4. Connected components of the links are the groups of near copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +41,8 @@ from tickerflow.session import Workspace
 CLASSES = 16
 #: Sets whose overlaps in common n-grams are computed in one matrix product.
 ROWS = 256
+#: Bits of the table that marks which documents are read in full; 4 MB, whatever the input.
+MARKS = 2**25
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,8 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str
     """
     work = Workspace(docs.sparkSession, "jaccard-join")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    base = work.keep(docs.mapInPandas(_sets(rule), "doc_id long, n_shingles long, set_key long, spare int, counted array<long>, rest array<long>"), "sets")
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    base = work.keep(docs.mapInPandas(_sets(rule), "doc_id long, row_key long, n_shingles long, set_key long, spare int, counted array<long>, rest array<long>"), "sets")
     families = _families(base, work)
     links = _links(docs, base, families, rule, work)
     labels = connected_components(links.where("a <> b").select("a", "b")).select(F.col("node").alias("set_key"), F.col("label"))
@@ -112,6 +117,7 @@ def _sets(rule: JaccardRule):
             prefix = [rule.prefix(len(s)) if len(s) else 0 for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),
+                "row_key": batch["row_key"],
                 "n_shingles": [len(s) for s in sets],
                 "set_key": pd.array([_set_key(s) if len(s) else None for s in sets], dtype="Int64"),
                 "spare": np.array(counted, np.int32) - np.array(prefix, np.int32),
@@ -126,12 +132,14 @@ def _families(sets: DataFrame, work: Workspace) -> DataFrame:
     """Sets (``set_key``) that share prefix n-grams, directly or through others, with their ``family``."""
     ends = F.min("set_key").alias("first"), F.max("set_key").alias("last")
     counted = sets.select("set_key", "spare", F.explode("counted").alias("gram"))
-    shared = counted.groupBy("gram").agg(*ends, F.count(F.lit(1)).alias("n")).where("first < last").select("gram", "n")
+    # Kept, so that the files of this shuffle are gone before the next one moves the n-grams again.
+    shared = work.keep(counted.groupBy("gram").agg(*ends, F.count(F.lit(1)).alias("n")).where("first < last").select("gram", "n"), "shared")
     # N-grams of a single set come first in its prefix; only what they leave open is filled with shared ones.
     found = counted.join(shared, "gram").groupBy("set_key", "spare").agg(F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("grams"))
     open_places = found.where(F.size("grams") > F.col("spare")).select("set_key", F.expr("slice(grams.gram, 1, size(grams) - spare)").alias("grams"))
     prefixes = open_places.unionByName(sets.where(F.size("rest") > 0).select("set_key", F.col("rest").alias("grams")))
     rows = work.keep(prefixes.select("set_key", F.explode("grams").alias("gram")), "prefixes")
+    work.drop("shared")
 
     hubs = rows.groupBy("gram").agg(*ends).where("first < last")
     # One edge from each set to the first of its n-gram, not one for each pair.
@@ -146,21 +154,18 @@ def _links(docs: DataFrame, base: DataFrame, families: DataFrame, rule: JaccardR
 
     ``b`` may be the set itself; the other sets of the group then lead to it.
     """
-    members = base.join(families, "set_key").groupBy("set_key", "family").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
-    members = work.keep(members, "members")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / rule.block).cast("int").alias("blocks"))
-    wanted = members.select(F.col("doc_id").alias("wanted")).distinct()
+    members = base.join(families, "set_key").groupBy("set_key", "family").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
+    members = work.keep(_in_blocks(work.keep(members, "members"), rule), "blocks")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for batch in batches:
-            sets = [s for t in batch["text"].drop_duplicates() if len(s := rule.ngrams(codes, t))]
-            yield pd.DataFrame({"set_key": np.array([_set_key(s) for s in sets], np.int64), "grams": [s.tobytes() for s in sets]})
+            batch = batch.drop_duplicates("set_key")
+            yield batch.drop(columns="text").assign(grams=[rule.ngrams(codes, t).tobytes() for t in batch["text"]])
 
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi").select("text")
-    full = texts.mapInPandas(full_sets, "set_key long, grams binary").join(members.select("set_key", "family", "copies"), "set_key").join(blocks, "family")
-    # Each block meets itself and every other block of its family once.
-    dealt = full.withColumn("own", F.pmod("set_key", "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    texts = _marked(docs, members).select("row_key", "text").join(members, "row_key").drop("row_key")
+    full = texts.mapInPandas(full_sets, "set_key long, family long, copies long, own long, first long, last long, grams binary")
+    dealt = full.withColumn("other", F.explode(F.sequence("first", "last")))
     dealt = dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "set_key", "copies", "grams")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -175,6 +180,32 @@ def _links(docs: DataFrame, base: DataFrame, families: DataFrame, rule: JaccardR
     return work.keep(dealt.groupBy("family", "low", "high").applyInPandas(verify, "a long, b long, n long"), "links")
 
 
+def _in_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Deals each family to blocks of ``rule.block`` n-grams, short sets first.
+
+    ``own`` is a set's block; ``first`` to ``last`` are those that hold sets of a length it can link with.
+    """
+    reach = math.log(100 / rule.percent) + 1e-9
+    near = f"OVER (PARTITION BY family ORDER BY ln(n) RANGE BETWEEN {reach:.12f}D PRECEDING AND {reach:.12f}D FOLLOWING)"
+    lengths = members.groupBy("family", "n").agg(F.sum("n").alias("grams"))
+    lengths = lengths.withColumn("upto", F.expr("sum(grams) OVER (PARTITION BY family ORDER BY n)")).withColumn("before", F.col("upto") - F.col("grams"))
+    lengths = lengths.select("family", "n", "grams", "before", F.expr(f"min(before) {near} div {rule.block}").alias("first"), F.expr(f"(max(upto) {near} - 1) div {rule.block}").alias("last"))
+    own = F.expr(f"(before + pmod(set_key, grams)) div {rule.block}")
+    return members.join(lengths, ["family", "n"]).select("row_key", "set_key", "family", "copies", own.alias("own"), "first", "last")
+
+
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``wanted``, and a few others, found without moving any text.
+
+    One bit stands for all keys with the same remainder, so no wanted row is missed.
+    """
+    mark = F.pmod("row_key", F.lit(MARKS))
+    place = F.bitmap_bucket_number(mark).alias("bucket"), F.bitmap_bit_position(mark).alias("bit")
+    bits = wanted.select(*place).repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    is_set = F.expr("getbit(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1")
+    return docs.select("*", *place).join(F.broadcast(bits), "bucket").where(is_set)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one after another."""
     ends = np.cumsum(lengths)
